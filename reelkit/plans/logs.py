@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators import logs as L
@@ -50,19 +50,12 @@ def log_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyspace_memory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys and bytes per key prefix of a key-store dump, written as a Parquet table.
 
-    The run totals (lines read and bytes counted) are gathered by an observation on the same
-    scan while the report is written, and stored beside it as ``run_totals``.
+    The run totals (lines counted and bytes) are summed from the written report, a table of
+    one row per prefix, and stored beside it as ``run_totals``.
     """
     out = run_folder(spark, "keyspace_memory_report")
-    totals = Observation("keyspace_run_totals")
-    lines = L.keyspace_lines(read_table(spark, base_dir, "key_dump")).observe(
-        totals, F.count(F.lit(1)).alias("lines"), F.sum("size").alias("bytes"))
-    per_prefix = (lines.groupBy("prefix")
-                  .agg(F.count(F.lit(1)).alias("keys"), F.sum("size").alias("bytes")))
-    report = per_prefix.crossJoin(F.broadcast(per_prefix.agg(F.sum("keys").alias("total_keys"))))
-    write_parquet(report, f"{out}/report")
-    run = totals.get
-    spark.createDataFrame([(int(run["lines"]), int(run["bytes"] or 0))],
-                          "lines bigint, bytes bigint").write.mode("overwrite").json(
-        f"{out}/run_totals")
-    return spark.read.parquet(f"{out}/report")
+    write_parquet(L.keyspace_report(read_table(spark, base_dir, "key_dump")), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    (report.agg(F.sum("keys").alias("lines"), F.sum("bytes").alias("bytes"))
+     .write.mode("overwrite").json(f"{out}/run_totals"))
+    return report
