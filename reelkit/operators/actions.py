@@ -123,3 +123,34 @@ SELECT sn, item_id, duration, time, position, event_time,
                 AND duration >= 0, false) AS valid
 FROM t
 """
+
+
+def _catalogue_sql() -> str:
+    from reelkit.operators.text import CATALOGUE_ROWS_SQL
+    return CATALOGUE_ROWS_SQL
+
+
+ITEM_ENGAGEMENT_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM user_action),
+t AS (SELECT *, CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                     THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS event_time FROM d),
+j AS (SELECT t.*, c.length FROM t JOIN ({_catalogue_sql()}) c ON t.item_id = c.id
+      WHERE t.event_time IS NOT NULL AND t.duration IS NOT NULL AND c.length > 0)
+SELECT item_id, CAST(event_time AS DATE) AS day, count(*) AS actions, count(DISTINCT sn) AS users,
+       count(*) FILTER (WHERE 10 * duration > length AND duration < length) AS engaged,
+       count(*) FILTER (WHERE duration >= length) AS "full"
+FROM j GROUP BY item_id, CAST(event_time AS DATE)
+"""
+
+INTEREST_VECTORS_SQL = f"""
+WITH kw AS (SELECT DISTINCT trim(unnest(string_split(keywords, ','))) AS value FROM item_info),
+ix AS (SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS idx
+       FROM kw WHERE value IS NOT NULL AND value <> ''),
+slots AS (SELECT c.id AS item_id, list_sort(list(DISTINCT ix.idx)) AS indices
+          FROM (SELECT id, trim(unnest(string_split(keywords, ','))) AS value
+                FROM ({_catalogue_sql()})) c JOIN ix USING (value) GROUP BY c.id)
+SELECT i.sn, i.item_id, CAST((SELECT count(*) FROM ix) AS INTEGER) AS size,
+       coalesce(s.indices, []) AS indices,
+       list_transform(coalesce(s.indices, []), lambda x: i.score) AS "values"
+FROM ({USER_INTEREST_SQL}) i LEFT JOIN slots s USING (item_id)
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 def logistic_scores(df: DataFrame, weights: dict[str, float], intercept: float,
                     out: str = "score") -> DataFrame:
     """``1 / (1 + exp(-(w.x + b)))``; null when any weighted input is null."""
-    margin = F.lit(intercept)
+    margin = None
     for name, w in weights.items():
-        margin = margin + F.lit(w) * F.col(name)
+        term = F.lit(w) * F.col(name)
+        margin = term if margin is None else margin + term
+    margin = F.lit(intercept) if margin is None else margin + F.lit(intercept)
     return df.withColumn(out, 1.0 / (1.0 + F.exp(-margin)))
 
 
@@ -52,13 +54,14 @@ def running_offsets(df: DataFrame, order: str, weight: str) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-            positive: float = 1.0) -> DataFrame:
+            positive: float = 1.0, digits: int = 12) -> DataFrame:
     """Rank-sum AUC with mid-ranks for ties; null when a class is empty.
 
-    ``auc = (sum of positive ranks - M(M+1)/2) / (M * N)``.
+    ``auc = (sum of positive ranks - M(M+1)/2) / (M * N)``.  Scores are rounded to ``digits``
+    decimals before ranking so that equal scores reached by different float paths tie.
     """
     s = scored.filter(F.col(score).isNotNull())
-    by_score = s.groupBy(F.col(score).alias("s")).agg(
+    by_score = s.groupBy(F.round(F.col(score), digits).alias("s")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col(label) == positive, 1)).alias("pos"))
     ranked = running_offsets(by_score, "s", "n")
@@ -127,3 +130,53 @@ def cap_class(df: DataFrame, label: str, value: float, cap: int, order: str) ->
     w = Window.partitionBy(label).orderBy(order)
     ranked = df.withColumn("_r", F.row_number().over(w))
     return ranked.filter((F.col(label) != value) | (F.col("_r") <= cap)).drop("_r")
+
+
+# DuckDB statements for the metrics over the health records with the given scoring model.
+HEALTH_SCORES_SQL = """
+SELECT record_id,
+       1.0 / (1.0 + exp(-(0.06 * age + 0.12 * bmi + 0.5 * glucose + 0.2 * cholesterol
+                          - 0.08 * activity - 9.5))) AS score, label
+FROM health_checks
+"""
+
+THRESHOLD_ACCURACY_SQL = f"""
+SELECT count(*) AS n, avg(CASE WHEN (CASE WHEN score > 0.3 THEN 1.0 ELSE 0.0 END) = label
+                               THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({HEALTH_SCORES_SQL}) WHERE score IS NOT NULL
+"""
+
+CLASSIFICATION_ACCURACY_SQL = f"""
+SELECT acc AS accuracy, 1 - acc AS error FROM (
+  SELECT avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) = label
+                  THEN 1.0 ELSE 0.0 END) AS acc
+  FROM ({HEALTH_SCORES_SQL}) WHERE score IS NOT NULL)
+"""
+
+ROC_AUC_SQL = f"""
+WITH s0 AS (SELECT round(score, 12) AS score, label FROM ({HEALTH_SCORES_SQL})
+            WHERE score IS NOT NULL),
+s AS (SELECT score, label, rank() OVER (ORDER BY score) AS r0,
+             count(*) OVER (PARTITION BY score) AS c FROM s0),
+m AS (SELECT sum(CASE WHEN label = 1.0 THEN r0 + (c - 1) / 2.0 END) AS rs,
+             count(*) FILTER (WHERE label = 1.0) AS mp,
+             count(*) FILTER (WHERE label <> 1.0) AS nn FROM s)
+SELECT CASE WHEN mp > 0 AND nn > 0 THEN (rs - mp * (mp + 1) / 2.0) / (mp * nn) END AS auc FROM m
+"""
+
+SILHOUETTE_SQL = """
+WITH p AS (SELECT row_number() OVER () AS i, label AS c, age, bmi, glucose FROM health_checks
+           WHERE age IS NOT NULL AND bmi IS NOT NULL AND glucose IS NOT NULL),
+d AS (SELECT a.i, a.c, b.c AS oc,
+             sum((a.age - b.age) ^ 2 + (a.bmi - b.bmi) ^ 2 + (a.glucose - b.glucose) ^ 2) AS s,
+             count(*) AS n
+      FROM p a JOIN p b ON a.i <> b.i GROUP BY a.i, a.c, b.c),
+per AS (SELECT i, max(CASE WHEN oc = c THEN s / n END) AS a,
+               min(CASE WHEN oc <> c THEN s / n END) AS b FROM d GROUP BY i),
+k AS (SELECT count(DISTINCT c) AS k FROM p)
+SELECT CASE WHEN (SELECT k FROM k) >= 2 THEN
+  avg(CASE WHEN per.a IS NULL THEN 0.0
+           WHEN greatest(per.a, per.b) = 0 THEN 0.0
+           ELSE (per.b - per.a) / greatest(per.a, per.b) END) END AS silhouette
+FROM p LEFT JOIN per USING (i)
+"""

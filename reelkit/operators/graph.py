@@ -44,3 +44,28 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
             ranks = ranks.checkpoint()
     return ranks
+
+
+def _pagerank_sql(rounds: int = ROUNDS) -> str:
+    steps = []
+    for i in range(1, rounds + 1):
+        steps.append(f"""r{i} AS (SELECT e.dst AS node, 0.15 + 0.85 * sum(r.rank / o.outdeg) AS rank
+  FROM e JOIN o USING (src) JOIN r{i - 1} r ON r.node = e.src GROUP BY e.dst)""")
+    chain = ",\n".join(steps)
+    return f"""
+WITH a AS (SELECT DISTINCT * FROM user_action WHERE sn IS NOT NULL AND sn <> 'unknown'),
+t AS (SELECT sn, item_id, duration,
+             CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                  THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS ts FROM a),
+s AS (SELECT item_id AS src,
+             lead(item_id) OVER (PARTITION BY sn ORDER BY ts, item_id, duration) AS dst
+      FROM t WHERE ts IS NOT NULL),
+e AS (SELECT src, dst FROM s WHERE dst IS NOT NULL AND dst <> src),
+o AS (SELECT src, count(*) AS outdeg FROM e GROUP BY src),
+r0 AS (SELECT src AS node, 1.0 AS rank FROM o),
+{chain}
+SELECT node AS item_id, rank FROM r{rounds}
+"""
+
+
+ITEM_PAGERANK_SQL = _pagerank_sql()

@@ -224,3 +224,32 @@ SELECT client_id, method, count(*) AS requests, min(event_time) AS first_time,
        max(event_time) AS last_time
 FROM ({ACCESS_LOG_TABLE_SQL}) GROUP BY client_id, method
 """
+
+TAGGED_LOGS_SQL = f"""
+WITH k AS (SELECT msg_offset, value,
+                  coalesce(json_valid(value) AND json_type(value) = 'OBJECT', false) AS ok
+           FROM app_logs WHERE contains(value, '[AUTHLOG]')),
+j AS (SELECT msg_offset, ok,
+             CASE WHEN ok THEN json_extract_string(value, '$.message') END AS message,
+             CASE WHEN ok AND json_type(value, '$.tags') = 'VARCHAR'
+                  THEN json_extract_string(value, '$.tags')
+                  WHEN ok AND json_type(value, '$.tags') <> 'NULL'
+                  THEN CAST(json_extract(value, '$.tags') AS VARCHAR) END AS tags
+      FROM k),
+t AS (SELECT *, list_filter(string_split(message, ' '), lambda x: x <> '') AS tk FROM j),
+u AS (SELECT msg_offset, message, tags,
+             CASE WHEN len(tk) >= 2 THEN tk[1] || ' ' || tk[2] END AS request_time,
+             tk[9] AS client_id, tk[10] AS method, tk[11] AS url,
+             CASE WHEN NOT ok THEN 'bad_json' WHEN message IS NULL THEN 'no_message'
+                  WHEN len(tk) < 11 THEN 'short_line' END AS err_msg FROM t)
+SELECT msg_offset, message, tags, request_time, client_id, method, url, {_URL_SQL_PARTS},
+       err_msg FROM u
+"""
+
+LOG_ERROR_RECORDS_SQL = f"""
+SELECT 'tomcat' AS source, a.msg_offset, a.err_msg, a.message AS raw
+FROM ({ACCESS_LINES_SQL}) a WHERE a.err_msg IS NOT NULL
+UNION ALL
+SELECT 'app', t.msg_offset, t.err_msg, l.value
+FROM ({TAGGED_LOGS_SQL}) t JOIN app_logs l USING (msg_offset) WHERE t.err_msg IS NOT NULL
+"""

@@ -97,3 +97,78 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     if num_features:
         reader = reader.option("numFeatures", num_features)
     return reader.load(path)
+
+
+# DuckDB statements for the closed-form health-record transforms.
+STANDARD_SCALE_SQL = """
+WITH s AS (SELECT avg(age) ma, stddev_samp(age) sa, avg(bmi) mb, stddev_samp(bmi) sb,
+                  avg(systolic) ms, stddev_samp(systolic) ss, avg(glucose) mg,
+                  stddev_samp(glucose) sg, avg(cholesterol) mc, stddev_samp(cholesterol) sc,
+                  avg(activity) mt, stddev_samp(activity) st FROM health_checks)
+SELECT record_id,
+  CASE WHEN age IS NULL THEN NULL WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (age - ma) / sa END AS age,
+  CASE WHEN bmi IS NULL THEN NULL WHEN coalesce(sb, 0) = 0 THEN 0 ELSE (bmi - mb) / sb END AS bmi,
+  CASE WHEN systolic IS NULL THEN NULL WHEN coalesce(ss, 0) = 0 THEN 0 ELSE (systolic - ms) / ss END AS systolic,
+  CASE WHEN glucose IS NULL THEN NULL WHEN coalesce(sg, 0) = 0 THEN 0 ELSE (glucose - mg) / sg END AS glucose,
+  CASE WHEN cholesterol IS NULL THEN NULL WHEN coalesce(sc, 0) = 0 THEN 0 ELSE (cholesterol - mc) / sc END AS cholesterol,
+  CASE WHEN activity IS NULL THEN NULL WHEN coalesce(st, 0) = 0 THEN 0 ELSE (activity - mt) / st END AS activity
+FROM health_checks, s
+"""
+
+MINMAX_SCALE_SQL = """
+WITH s AS (SELECT min(age) la, max(age) ha, min(bmi) lb, max(bmi) hb, min(systolic) ls,
+                  max(systolic) hs, min(glucose) lg, max(glucose) hg, min(cholesterol) lc,
+                  max(cholesterol) hc, min(activity) lt, max(activity) ht FROM health_checks)
+SELECT record_id,
+  CASE WHEN age IS NULL THEN NULL WHEN ha = la THEN 0.5 ELSE (age - la) / (ha - la) END AS age,
+  CASE WHEN bmi IS NULL THEN NULL WHEN hb = lb THEN 0.5 ELSE (bmi - lb) / (hb - lb) END AS bmi,
+  CASE WHEN systolic IS NULL THEN NULL WHEN hs = ls THEN 0.5 ELSE (systolic - ls) / (hs - ls) END AS systolic,
+  CASE WHEN glucose IS NULL THEN NULL WHEN hg = lg THEN 0.5 ELSE (glucose - lg) / (hg - lg) END AS glucose,
+  CASE WHEN cholesterol IS NULL THEN NULL WHEN hc = lc THEN 0.5 ELSE (cholesterol - lc) / (hc - lc) END AS cholesterol,
+  CASE WHEN activity IS NULL THEN NULL WHEN ht = lt THEN 0.5 ELSE (activity - lt) / (ht - lt) END AS activity
+FROM health_checks, s
+"""
+
+EXPAND_FEATURES_SQL = """
+SELECT record_id, 'product' AS mode, [age, bmi, age * bmi] AS features FROM health_checks
+WHERE age IS NOT NULL AND bmi IS NOT NULL
+UNION ALL SELECT record_id, 'bias', [1.0, age, bmi] FROM health_checks
+WHERE age IS NOT NULL AND bmi IS NOT NULL
+UNION ALL SELECT record_id, 'duplicate', [age, age, bmi] FROM health_checks
+WHERE age IS NOT NULL AND bmi IS NOT NULL
+"""
+
+_COMPLETE = """age IS NOT NULL AND bmi IS NOT NULL AND systolic IS NOT NULL
+  AND glucose IS NOT NULL AND cholesterol IS NOT NULL AND activity IS NOT NULL"""
+
+NAIVE_BAYES_SQL = f"""
+WITH r AS (SELECT * FROM health_checks WHERE {_COMPLETE} AND age >= 0 AND bmi >= 0
+           AND systolic >= 0 AND glucose >= 0 AND cholesterol >= 0 AND activity >= 0),
+c AS (SELECT label, count(*) AS nc, sum(age) sa, sum(bmi) sb, sum(systolic) ss,
+             sum(glucose) sg, sum(cholesterol) sc, sum(activity) st FROM r GROUP BY label),
+t AS (SELECT label, ln(nc + 1) - ln((SELECT count(*) FROM r) + 2) AS prior,
+             sa + sb + ss + sg + sc + st AS tot, sa, sb, ss, sg, sc, st FROM c),
+s AS (SELECT r.record_id, t.label,
+             t.prior + r.age * (ln(t.sa + 1) - ln(t.tot + 6)) + r.bmi * (ln(t.sb + 1) - ln(t.tot + 6))
+             + r.systolic * (ln(t.ss + 1) - ln(t.tot + 6)) + r.glucose * (ln(t.sg + 1) - ln(t.tot + 6))
+             + r.cholesterol * (ln(t.sc + 1) - ln(t.tot + 6)) + r.activity * (ln(t.st + 1) - ln(t.tot + 6)) AS sc
+      FROM r, t)
+SELECT record_id, arg_max(label, sc ORDER BY sc, -label) AS prediction FROM s GROUP BY record_id
+"""
+
+KNN_CLASSIFY_SQL = f"""
+WITH r AS (SELECT * FROM health_checks WHERE {_COMPLETE}),
+q AS (SELECT * FROM r WHERE record_id % 100 = 0),
+t AS (SELECT * FROM r WHERE record_id % 100 <> 0),
+d AS (SELECT q.record_id AS qid, t.record_id AS tid, t.label,
+             row_number() OVER (PARTITION BY q.record_id ORDER BY
+               sqrt((q.age - t.age) ^ 2 + (q.bmi - t.bmi) ^ 2 + (q.systolic - t.systolic) ^ 2
+                    + (q.glucose - t.glucose) ^ 2 + (q.cholesterol - t.cholesterol) ^ 2
+                    + (q.activity - t.activity) ^ 2), t.record_id) AS rk
+      FROM q, t),
+v AS (SELECT qid, label, count(*) AS votes, min(rk) AS best FROM d WHERE rk <= 3
+      GROUP BY qid, label)
+SELECT qid AS record_id, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY qid ORDER BY votes DESC, best, label) AS o FROM v)
+WHERE o = 1
+"""

@@ -80,3 +80,14 @@ SELECT member_id, count(*) AS orders, max(n) AS max_burst, min(ts) AS first_time
        max(ts) AS last_time
 FROM f GROUP BY member_id
 """
+
+LIBSVM_EXPORT_SQL = f"""
+SELECT f.id, CAST(l.label AS VARCHAR) || ' 1:' || f.hour || ' 2:' || f.n AS line
+FROM ({ORDER_FEATURES_SQL}) f JOIN (SELECT DISTINCT id, label FROM points_labels) l USING (id)
+"""
+
+LIBSVM_READ_SQL = f"""
+SELECT f.id, CAST(l.label AS DOUBLE) AS label, [1, 2] AS indices,
+       [CAST(f.hour AS DOUBLE), CAST(f.n AS DOUBLE)] AS "values"
+FROM ({ORDER_FEATURES_SQL}) f JOIN (SELECT DISTINCT id, label FROM points_labels) l USING (id)
+"""

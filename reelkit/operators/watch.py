@@ -52,3 +52,38 @@ SELECT msg_offset,
        err
 FROM e
 """
+
+
+def _triggers_sql() -> str:
+    from reelkit.operators.text import CATALOGUE_ROWS_SQL
+    return f"""
+SELECT w.sn, w.item_id FROM ({WATCH_MESSAGE_PARSE_SQL}) w
+JOIN ({CATALOGUE_ROWS_SQL}) c ON w.item_id = c.id
+WHERE w.err IS NULL AND c.length > 0 AND 2 * w.duration > c.length
+"""
+
+
+def _online_sql() -> str:
+    from reelkit.operators.recall import KEYWORD_NEIGHBOURS_SQL
+    return f"""
+SELECT DISTINCT t.sn, s.similar_id AS item_id
+FROM ({_triggers_sql()}) t JOIN ({KEYWORD_NEIGHBOURS_SQL}) s USING (item_id)
+"""
+
+
+HOT_ITEMS_SQL = f"SELECT item_id, count(*) AS n FROM ({_triggers_sql()}) GROUP BY item_id"
+ONLINE_RECALL_SQL = _online_sql()
+
+LATEST_UPSERT_SQL = f"""
+WITH cur AS (
+  SELECT sn, item_id, CASE WHEN regexp_full_match(time, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                           THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS event_time,
+         duration, 0 AS src
+  FROM user_action WHERE sn IS NOT NULL AND duration IS NOT NULL),
+upd AS (SELECT sn, item_id, event_time, duration, 1 AS src FROM ({WATCH_MESSAGE_PARSE_SQL})
+        WHERE err IS NULL AND event_time IS NOT NULL),
+a AS (SELECT * FROM cur WHERE event_time IS NOT NULL UNION ALL SELECT * FROM upd)
+SELECT sn, item_id, arg_max(event_time, (event_time, duration, src)) AS event_time,
+       arg_max(duration, (event_time, duration, src)) AS duration
+FROM a GROUP BY sn, item_id
+"""
