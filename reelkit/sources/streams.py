@@ -23,6 +23,13 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
             .parquet(base_dir))
 
 
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1
+                  ) -> DataFrame:
+    """Replay every Parquet file dropped into ``folder`` as a stream, a few files per batch."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(folder))
+
+
 def topic_stream(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to one broker topic of strings: (msg_offset, topic_partition, arrival, value)."""
