@@ -58,16 +58,6 @@ def cells_to_profile(cells: DataFrame) -> DataFrame:
     return rows.join(info, "sn", "left")
 
 
-def feature_cells(features: DataFrame, vector: str = "features") -> DataFrame:
-    """Feature cells keyed ``user:item`` whose value is the vector's entries joined by tabs."""
-    from pyspark.ml.functions import vector_to_array
-    return features.select(
-        F.concat_ws(":", "sn", F.col("item_id").cast("string")).alias("row_key"),
-        F.lit("feature").alias("family"), F.lit("vector").alias("qualifier"),
-        F.array_join(F.transform(vector_to_array(F.col(vector)), lambda x: x.cast("string")),
-                     "\t").alias("value"))
-
-
 def upsert_latest(current: DataFrame, updates: DataFrame, keys: list[str],
                   order: list[str]) -> DataFrame:
     """Newest row per key: the largest ``order`` tuple wins, then an update over the state.
@@ -80,3 +70,15 @@ def upsert_latest(current: DataFrame, updates: DataFrame, keys: list[str],
     best = F.max(F.struct(*[F.col(c) for c in order], F.col("_src"),
                           *[F.col(c).alias(f"_{c}") for c in cols])).alias("_b")
     return both.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b._{c}").alias(c) for c in cols])
+
+
+def sparse_feature_cells(features: DataFrame) -> DataFrame:
+    """Feature cells keyed ``user:item``: the vector width, then ``index:value`` entries, all
+    tab-separated (sparse, so the text grows with the entries, not the width)."""
+    entries = F.zip_with("indices", "values",
+                         lambda i, v: F.concat(i.cast("string"), F.lit(":"), v.cast("string")))
+    return features.select(
+        F.concat_ws(":", "sn", F.col("item_id").cast("string")).alias("row_key"),
+        F.lit("feature").alias("family"), F.lit("vector").alias("qualifier"),
+        F.concat_ws("\t", F.col("size").cast("string"), F.array_join(entries, "\t"))
+        .alias("value"))

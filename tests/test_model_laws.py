@@ -190,3 +190,25 @@ def test_word_textrank_nodes(spark, small_dir):
     want = tokens.select("item_id", F.explode(F.array_distinct("words")).alias("word"))
     assert ranks.select("item_id", "word").exceptAll(want).count() == 0
     assert want.exceptAll(ranks.select("item_id", "word")).count() == 0
+
+
+def test_ctr_vectors_match_pipeline(spark, small_dir):
+    from pyspark.ml import Pipeline
+    from reelkit.plans.features import (ctr_feature_pipeline, ctr_training_rows, keyword_index,
+                                        sparse_ctr_vectors, _model_vocabulary)
+    rows = ctr_training_rows(spark, small_dir).cache()
+    sparse = {(r.sn, r.item_id, r.duration): (r.size, r.indices, r.values)
+              for r in sparse_ctr_vectors(rows).collect()}
+    widths = rows.select("province_size", "city_size").first()
+    words = _model_vocabulary(keyword_index(read_table(spark, small_dir, "item_info")), "value")
+    stages = ctr_feature_pipeline(spark, words, widths[0], widths[1])
+    train = rows.withColumn("province_index", F.col("province_index").cast("double")) \
+        .withColumn("city_index", F.col("city_index").cast("double"))
+    model = Pipeline(stages=stages).fit(train)
+    for r in model.transform(train).select("sn", "item_id", "duration", "features").collect():
+        size, idx, val = sparse[(r.sn, r.item_id, r.duration)]
+        v = r.features.toArray()
+        assert len(v) == size
+        dense = np.zeros(size)
+        dense[idx] = val
+        assert np.allclose(v, dense)
