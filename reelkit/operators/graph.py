@@ -10,16 +10,44 @@ ROUNDS = 10
 CHECKPOINT_EVERY = 3
 
 
+def consecutive_pairs(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """(key, src, dst): each row's ``value`` with the next row's, per ``key`` in ``order``.
+
+    Skew-safe: rows are range-partitioned on (key, order) -- a key holding a third of all rows
+    is spread over many partitions -- and tagged with their partition (checkpointed so the
+    tag is stable).  Pairs inside a partition come from ``lead`` over that partition; the pair
+    that straddles two neighbouring partitions joins each partition's last row to the next
+    partition's first row, a table of two rows per partition.
+    """
+    cols = [key, *order, value]
+    tagged = (df.select(*cols).repartitionByRange(key, *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    w = Window.partitionBy("_pid").orderBy(key, *order)
+    inside = (tagged.select(key, F.col(value).alias("src"),
+                            F.lead(key).over(w).alias("_next_key"),
+                            F.lead(value).over(w).alias("dst"))
+              .filter(F.col("_next_key") == F.col(key)).select(key, "src", "dst"))
+    ordering = F.struct(*[F.col(c) for c in [key, *order]])
+    ends = tagged.groupBy("_pid").agg(
+        F.min_by(F.struct(key, value), ordering).alias("first"),
+        F.max_by(F.struct(key, value), ordering).alias("last"))
+    nonempty = ends.select("_pid", "first", "last")
+    nxt = Window.orderBy("_pid")
+    linked = nonempty.select(F.col("last"), F.lead("first").over(nxt).alias("next_first"))
+    across = (linked.filter(F.col("next_first").isNotNull()
+                            & (F.col(f"last.{key}") == F.col(f"next_first.{key}")))
+              .select(F.col(f"last.{key}").alias(key), F.col(f"last.{value}").alias("src"),
+                      F.col(f"next_first.{value}").alias("dst")))
+    return inside.unionByName(across)
+
+
 def watch_transitions(actions: DataFrame) -> DataFrame:
     """(src, dst) for consecutive different items in each user's time-ordered watches.
 
     Rows are ordered per user by (time, item, duration); repeated edges are kept.
     """
-    w = Window.partitionBy("sn").orderBy("event_time", "item_id", "duration")
-    return (actions.select("sn", "event_time", "item_id", "duration")
-            .withColumn("dst", F.lead("item_id").over(w))
-            .filter(F.col("dst").isNotNull() & (F.col("dst") != F.col("item_id")))
-            .select(F.col("item_id").alias("src"), "dst"))
+    pairs = consecutive_pairs(actions, "sn", ["event_time", "item_id", "duration"], "item_id")
+    return pairs.filter(F.col("src") != F.col("dst")).select("src", "dst")
 
 
 def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,

@@ -233,3 +233,12 @@ def test_knn_vote_tie_goes_to_nearest(spark):
     queries = queries.withColumn("y", F.lit(0.0))
     got = knn_classify(train, queries, "id", ["x", "y"], k=4).collect()
     assert [(r.id, r.label) for r in got] == [(100, "A")]
+
+
+def test_consecutive_pairs_across_partitions(spark):
+    rows = [("hot", t, t % 7) for t in range(200)] + [("b", t, t % 3) for t in range(5)]
+    df = spark.createDataFrame(rows, "k string, t long, v long").repartition(5)
+    got = sorted(tuple(r) for r in graph.consecutive_pairs(df, "k", ["t"], "v").collect())
+    want = sorted([("hot", t % 7, (t + 1) % 7) for t in range(199)]
+                  + [("b", t % 3, (t + 1) % 3) for t in range(4)])
+    assert got == want
