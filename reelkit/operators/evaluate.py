@@ -126,10 +126,11 @@ def seeded_side(key: Column, seed: int, weights: tuple[float, float] = (0.7, 0.3
 
 def cap_class(df: DataFrame, label: str, value: float, cap: int, order: str) -> DataFrame:
     """Keep every row of other classes and the first ``cap`` rows of class ``value`` by
-    ``order``.  The window is top-k limited, so a large class is trimmed before shuffling."""
-    w = Window.partitionBy(label).orderBy(order)
-    ranked = df.withColumn("_r", F.row_number().over(w))
-    return ranked.filter((F.col(label) != value) | (F.col("_r") <= cap)).drop("_r")
+    ``order``.  The capped class is a bounded global top-k (each partition keeps at most
+    ``cap`` rows before they are merged), so a large class is never gathered in one task."""
+    others = df.filter(~F.col(label).eqNullSafe(F.lit(value)))
+    kept = df.filter(F.col(label) == value).orderBy(order).limit(cap)
+    return others.unionByName(kept)
 
 
 # DuckDB statements for the metrics over the health records with the given scoring model.
