@@ -75,3 +75,13 @@ def catalogue_rows(items: DataFrame) -> DataFrame:
     )
     best = items.groupBy("id").agg(F.min(key).alias("_best"))
     return best.select("id", *[F.col(f"_best.{c}").alias(c) for c in items.columns if c != "id"])
+
+
+def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row frame (a global aggregate) to every row.
+
+    The row is evaluated once as a scalar subquery and read as constants, so no join is
+    planned; ``one_row`` must hold exactly one row.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])

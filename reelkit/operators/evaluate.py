@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.functions.columns import with_row
+
 
 def logistic_scores(df: DataFrame, weights: dict[str, float], intercept: float,
                     out: str = "score") -> DataFrame:
@@ -80,12 +82,6 @@ def regression_metrics(df: DataFrame, label: str, prediction: str = "prediction"
                   F.sqrt(F.avg(r * r)).alias("rmse"))
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row frame to every row (a broadcast hash join)."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-
-
 def silhouette(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
     """Mean squared-Euclidean silhouette, computed in closed form.
 
@@ -106,7 +102,7 @@ def silhouette(df: DataFrame, features: list[str], cluster: str) -> DataFrame:
                           lambda acc, v: acc + v)
         return cl["n"] * F.col("_norm2") - 2 * dot + cl["q"]
 
-    rows = attach_row(df.select(cluster, *features).withColumn("_norm2", norm2), packed)
+    rows = with_row(df.select(cluster, *features).withColumn("_norm2", norm2), packed)
     own = F.get(F.filter("_cl", lambda cl: cl["c"] == F.col(cluster)), 0)
     others = F.filter("_cl", lambda cl: cl["c"] != F.col(cluster))
     a = total(own) / (own["n"] - 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.columns import url_parts
+from reelkit.functions.columns import url_parts, with_row
 
 MARKER = "[AUTHLOG]"
 MIN_TOKENS = 11
@@ -159,13 +159,13 @@ def keyspace_lines(dump: DataFrame, header: str = KEY_DUMP_HEADER) -> DataFrame:
 def keyspace_report(dump: DataFrame, header: str = KEY_DUMP_HEADER) -> DataFrame:
     """Keys and bytes per key prefix, with the total number of counted keys.
 
-    One aggregation; the total is summed from the per-prefix result (its shuffle is reused),
-    and that single row joins back by broadcast.
+    One aggregation; the total is summed from the per-prefix result (its shuffle is reused)
+    and read back as a scalar subquery.
     """
     per_prefix = (keyspace_lines(dump, header).groupBy("prefix")
                   .agg(F.count(F.lit(1)).alias("keys"), F.sum("size").alias("bytes")))
     total = per_prefix.agg(F.sum("keys").alias("total_keys"))
-    return per_prefix.crossJoin(F.broadcast(total))
+    return with_row(per_prefix, total)
 
 
 KEYSPACE_REPORT_SQL = """

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.operators.evaluate import attach_row
+from reelkit.functions.columns import with_row
 
 HEALTH_MEASURES = ["age", "bmi", "systolic", "glucose", "cholesterol", "activity"]
 
@@ -47,7 +47,7 @@ def standard_scale(df: DataFrame, cols: list[str]) -> DataFrame:
     undefined); nulls stay null.  One aggregation, broadcast back as a single row."""
     stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
                    *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols])
-    out = attach_row(df, stats)
+    out = with_row(df, stats)
     return out.select(*[
         F.when(F.col(c).isNull(), None)
          .when(F.coalesce(F.col(f"_s_{c}"), F.lit(0.0)) == 0, 0.0)
@@ -59,7 +59,7 @@ def minmax_scale(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rescale each column to [0, 1]; a constant column gives 0.5; nulls stay null."""
     stats = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols],
                    *[F.max(c).alias(f"_hi_{c}") for c in cols])
-    out = attach_row(df, stats)
+    out = with_row(df, stats)
     return out.select(*[
         F.when(F.col(c).isNull(), None)
          .when(F.col(f"_hi_{c}") == F.col(f"_lo_{c}"), 0.5)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelkit.functions.columns import catalogue_rows, word_runs
+from reelkit.functions.columns import catalogue_rows, with_row, word_runs
 
 VOCAB_SIZE = 10_000
 TFIDF_TOP = 20
@@ -77,7 +77,7 @@ def vocabulary(tf: DataFrame, tokens: DataFrame, size: int = VOCAB_SIZE) -> Data
     ranked = top.withColumn(
         "index", (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))) - 1)
         .cast("int"))
-    return (ranked.crossJoin(F.broadcast(n_docs))
+    return (with_row(ranked, n_docs)
             .select("index", "word",
                     F.log((F.col("n_docs") + 1) / (F.col("df") + 1)).alias("idf")))
 
