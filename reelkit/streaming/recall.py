@@ -41,7 +41,8 @@ def start_online_recall(stream: DataFrame, lengths: DataFrame, similar: DataFram
     def publish(batch: DataFrame, batch_id: int) -> None:
         cands = (batch.join(similar, "item_id")
                  .select("sn", F.col("similar_id").alias("item_id")).distinct())
-        store.publish(cands, channel, publication=f"{channel}-{batch_id}")
+        store.publish(cands, channel, publication=f"{channel}-{batch_id}",
+                      only_listed_users=True)
 
     writer = (_trigger(stream, lengths).select("sn", "item_id").writeStream
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
