@@ -24,9 +24,27 @@ _DEFAULTS = {
 }
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors): many shuffle
+# partitions that AQE coalesces to ~128 MB each, scan splits of the same size, skew-join
+# splitting of oversized partitions, and broadcast only below a measured size.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "reelkit", master: str | None = None,
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with UTC time, AQE and skew-join handling switched on."""
+    """Create (or reuse) a session with UTC time, AQE and skew-join handling switched on.
+
+    Pass ``**LARGE_INPUT_CONF`` (or set the same keys at submit time) for cluster-scale data.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -31,11 +31,19 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to one broker topic of strings: (msg_offset, topic_partition, arrival, value)."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-           .option("startingOffsets", starting_offsets).load())
+                 starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = 1_000_000) -> DataFrame:
+    """Subscribe to one broker topic of strings: (msg_offset, topic_partition, arrival, value).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, which also bounds what a batch
+    joins or broadcasts.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(F.col("offset").alias("msg_offset"),
                       F.col("partition").alias("topic_partition"),
                       F.col("timestamp").alias("arrival"),
