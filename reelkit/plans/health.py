@@ -37,14 +37,17 @@ def _complete(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each measure centred and divided by its sample standard deviation."""
     return standardise(_records(spark, base_dir), HEALTH_MEASURES).drop("label")
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each measure rescaled to [0, 1] (0.5 for a constant column)."""
     return minmax(_records(spark, base_dir), HEALTH_MEASURES).drop("label")
 
 
 def expand_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(age, bmi) expanded three ways: with their product, a leading 1, or a copy of age."""
     return expand(_records(spark, base_dir), "age", "bmi", "record_id")
 
 
@@ -67,18 +70,21 @@ def logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def threshold_accuracy(spark: SparkSession, base_dir: str, threshold: float = 0.3
                        ) -> DataFrame:
+    """Accuracy of predicting the condition when the given model's score exceeds the threshold."""
     s = scores(spark, base_dir).filter(F.col("score").isNotNull())
     pred = s.withColumn("prediction", E.threshold_predictions(F.col("score"), threshold))
     return E.accuracy(pred).select("n", "accuracy")
 
 
 def classification_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of right and wrong predictions of the given model at threshold 0.5."""
     s = scores(spark, base_dir).filter(F.col("score").isNotNull())
     pred = s.withColumn("prediction", E.threshold_predictions(F.col("score"), 0.5))
     return E.accuracy(pred).select("accuracy", "error")
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank-sum ROC AUC (mid-ranks for ties) of the given model's scores."""
     return E.roc_auc(scores(spark, base_dir))
 
 
@@ -109,11 +115,14 @@ def linear_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute and root mean squared residual of the least-squares systolic fit."""
     rows = _regression_rows(spark, base_dir)
     return E.regression_metrics(fit_systolic(rows).transform(rows), "systolic")
 
 
 def logistic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression of the label on the six measures; probability and prediction per
+    record."""
     rows = _complete(spark, base_dir)
     model = LogisticRegression(maxIter=10, regParam=0.0, fitIntercept=True).fit(rows)
     out = model.transform(rows).withColumn("p1", probability_of_one())
@@ -123,6 +132,7 @@ def logistic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def elastic_net_logistic(spark: SparkSession, base_dir: str, reg: float = 0.2,
                          l1_ratio: float = 1.0) -> DataFrame:
+    """Penalised logistic regression (strength 0.2, L1 share 1.0 by default); coefficients."""
     rows = _complete(spark, base_dir)
     model = LogisticRegression(regParam=reg, elasticNetParam=l1_ratio).fit(rows)
     return coefficient_table(spark, HEALTH_MEASURES, model.coefficients, model.intercept)
@@ -148,6 +158,7 @@ def multinomial_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_svc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear SVC (10 rounds, penalty 0.1); margin and prediction per record."""
     rows = _complete(spark, base_dir)
     model = LinearSVC(maxIter=10, regParam=0.1).fit(rows)
     out = model.transform(rows)
@@ -161,6 +172,7 @@ def split_sides(df: DataFrame, key: str, seed: int = SPLIT_SEED,
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded 70/30 side per record, fixed by the seed and the record id alone."""
     return split_sides(_records(spark, base_dir), "record_id").select("record_id", "side")
 
 
@@ -175,6 +187,7 @@ def scaled_pca_svc_pipeline(k: int = 5, input_col: str = "features") -> Pipeline
 
 
 def scaled_pca_svc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of standardise + PCA(5) + linear SVC fitted on the training side."""
     rows = split_sides(_complete(spark, base_dir), "record_id")
     train, test = rows.filter("side = 'train'"), rows.filter("side = 'test'")
     model = scaled_pca_svc_pipeline().fit(train)
@@ -182,6 +195,7 @@ def scaled_pca_svc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multinomial naive Bayes (smoothing 1) on non-negative measures; predicted class."""
     rows = _complete(spark, base_dir)
     for c in HEALTH_MEASURES:
         rows = rows.filter(F.col(c) >= 0)
@@ -201,6 +215,7 @@ def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entropy forest of three depth-5 trees using every feature at each split; predictions."""
     rows = _complete(spark, base_dir)
     model = RandomForestClassifier(numTrees=3, maxDepth=5, maxBins=32, impurity="entropy",
                                    featureSubsetStrategy="all", seed=11).fit(rows)

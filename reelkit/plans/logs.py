@@ -18,10 +18,13 @@ def access_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def url_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct requested URL of the well-formed access lines with its protocol, authority
+    and path (nulls for relative or unsupported URLs)."""
     return L.url_dimensions(L.access_log_table(read_table(spark, base_dir, "tomcat_lines")))
 
 
 def client_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per (client, method) over well-formed access lines, with first and last time."""
     return L.client_request_counts(
         L.access_log_table(read_table(spark, base_dir, "tomcat_lines")))
 

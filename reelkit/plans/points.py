@@ -26,6 +26,7 @@ def points_order_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def member_burst_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member: valid orders, largest 10-second burst, first and last order time."""
     return P.member_summary(read_table(spark, base_dir, "points_orders"))
 
 
@@ -76,12 +77,14 @@ def points_abuse_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def points_abuse_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multinomial naive Bayes on (hour, burst count); held-out accuracy."""
     train, test = _training_sets(spark, base_dir)
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
     return _held_out(spark, "naive_bayes", model, test)
 
 
 def points_abuse_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression (50 rounds) on (hour, burst count); held-out accuracy."""
     train, test = _training_sets(spark, base_dir)
     model = LogisticRegression(maxIter=50).fit(train)
     return _held_out(spark, "logistic", model, test)

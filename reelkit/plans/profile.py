@@ -31,6 +31,7 @@ def user_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_profile_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User profiles laid out as wide-column serving cells (label and info families)."""
     root = run_folder(spark, "user_profile_cells")
     return C.profile_cells(materialize(spark, _profile(spark, base_dir, root), f"{root}/profile"))
 

@@ -80,10 +80,12 @@ def tfidf_keyword_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cooccurrence_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-item word links between different words at most four positions apart."""
     return X.cooccurrence_graph(tokens(spark, base_dir))
 
 
 def word_textrank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TextRank score of every distinct word of every item, converged per item."""
     return X.word_textrank(tokens(spark, base_dir))
 
 
