@@ -85,3 +85,13 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
     return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
+
+
+def event_time_features(df: DataFrame, column: str, pattern: str = TIME_FORMAT) -> DataFrame:
+    """Add ``event_time`` (UTC timestamp, null when the text does not parse), ``hour`` and
+    ``epoch_ms`` for a text time column."""
+    parsed = (strict_time(column) if pattern == TIME_FORMAT
+              else F.try_to_timestamp(F.col(column), F.lit(pattern)))
+    return (df.withColumn("event_time", parsed)
+            .withColumn("hour", F.hour("event_time"))
+            .withColumn("epoch_ms", F.unix_millis("event_time")))

@@ -42,7 +42,8 @@ def read_split_lines(spark: SparkSession, path: str, sep: str = " ",
 
 
 # Layouts of dense labelled text lines.
-LAYOUTS = ("label_last", "label_comma_spaces", "spaces", "label_first_spaces")
+LAYOUTS = ("label_last", "label_comma_spaces", "spaces", "label_first_spaces",
+           "optional_label", "labeled_point")
 
 
 def labeled_points(lines: DataFrame, layout: str, column: str = "value") -> DataFrame:
@@ -50,7 +51,8 @@ def labeled_points(lines: DataFrame, layout: str, column: str = "value") -> Data
 
     ``label_last``: comma-separated numbers, label last; ``label_comma_spaces``:
     ``label,f f f``; ``spaces``: space-separated, label first; ``label_first_spaces``: the same
-    with tabs or runs of blanks.
+    with tabs or runs of blanks; ``optional_label``: comma-separated numbers optionally followed
+    by a text label (null when absent); ``labeled_point``: ``(label,[f,f,...])``.
     """
     text = F.trim(F.col(column))
     if layout == "label_last":
@@ -61,6 +63,17 @@ def labeled_points(lines: DataFrame, layout: str, column: str = "value") -> Data
         head = F.split(text, ",", 2)
         label = F.trim(F.get(head, 0)).cast("double")
         feats = F.transform(F.split(F.trim(F.get(head, 1)), " +"), lambda x: x.cast("double"))
+    elif layout == "optional_label":
+        parts = F.transform(F.split(text, ","), lambda x: F.trim(x))
+        last = F.element_at(parts, -1)
+        has_label = last.try_cast("double").isNull()
+        label = F.when(has_label, last)
+        numbers = F.when(has_label, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+        feats = F.transform(numbers, lambda x: x.cast("double"))
+    elif layout == "labeled_point":
+        label = F.regexp_extract(text, r"^\(\s*([^,]+),", 1).cast("double")
+        inner = F.regexp_extract(text, r"\[(.*)\]", 1)
+        feats = F.transform(F.split(inner, ","), lambda x: F.trim(x).cast("double"))
     elif layout in ("spaces", "label_first_spaces"):
         parts = F.transform(F.split(text, r"[ \t]+"), lambda x: x.cast("double"))
         label = F.get(parts, 0)
@@ -96,3 +109,10 @@ def partition_profile(df: DataFrame, partitions: int = 3, *keys: str) -> DataFra
     how evenly the data is spread."""
     spread = df.repartition(partitions, *keys) if keys else df.repartition(partitions)
     return spread.withColumn("partition_id", F.spark_partition_id())
+
+
+def read_named_features(spark: SparkSession, path: str) -> DataFrame:
+    """App-download sample lines (``label<TAB>name:value;...``) parsed into label and names;
+    see :func:`reelkit.operators.features.parse_named_features`."""
+    from reelkit.operators.features import parse_named_features
+    return parse_named_features(spark.read.text(path).withColumnRenamed("value", "line"))

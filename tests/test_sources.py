@@ -58,3 +58,38 @@ def test_partition_profile(spark):
     counts = {r.partition_id: r["count"] for r in df.groupBy("partition_id").count().collect()}
     assert set(counts) == {0, 1, 2} and sum(counts.values()) == 30
     assert df.select(F.countDistinct("id")).first()[0] == 30
+
+
+def test_more_labeled_layouts(spark):
+    lines = spark.createDataFrame([("1, 2, 3, 4, setosa",), ("5, 6, 7, 8",)], "value string")
+    got = {r.label: list(r.features) for r in labeled_points(lines, "optional_label").collect()}
+    assert got == {"setosa": [1.0, 2.0, 3.0, 4.0], None: [5.0, 6.0, 7.0, 8.0]}
+    lines = spark.createDataFrame([("(1.0,[0.5,2.0])",)], "value string")
+    r = labeled_points(lines, "labeled_point").first()
+    assert r.label == 1.0 and list(r.features) == [0.5, 2.0]
+
+
+def test_named_feature_file(spark, tmp_path):
+    from reelkit.sources.text_files import read_named_features
+    src = tmp_path / "samples.txt"
+    # made-up app-download samples for the test
+    src.write_text("1\tapp=1:1;os,ver=ios,17:1\n-1 app=2:1\n")
+    rows = read_named_features(spark, str(src)).collect()
+    ok = [r for r in rows if r.accepted]
+    assert len(rows) == 2 and len(ok) == 1 and ok[0].names == ["app=1", "os,ver=ios,17"]
+
+
+def test_event_time_features(spark):
+    from reelkit.functions.columns import event_time_features
+    df = spark.createDataFrame([("2026-03-01 13:00:01",), ("bad",)], "t string")
+    rows = event_time_features(df, "t").collect()
+    assert rows[0].hour == 13 and rows[0].epoch_ms == 1772370001000
+    assert rows[1].event_time is None and rows[1].epoch_ms is None
+
+
+def test_similarity_cells_round_trip(spark):
+    from reelkit.operators.embeddings import cells_to_similar, similarity_cells
+    pairs = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.5)],
+                                  "item_id long, similar_id long, distance double")
+    back = cells_to_similar(similarity_cells(pairs))
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 2, 0.5), (2, 1, 0.5)]
