@@ -38,7 +38,7 @@ def test_cjk_segmentation(spark, data_dir):
     assert got == want
 
 
-def textrank_reference(words, d=0.85, tol=0.001, rounds=200):
+def textrank_plain(words, d=0.85, tol=0.001, rounds=200):
     nbrs = {w: set() for w in words}
     for i, a in enumerate(words):
         for b in words[i + 1:i + 5]:
@@ -64,7 +64,7 @@ def test_word_textrank(spark, small_dir):
         if not words:
             assert item not in got
             continue
-        want = textrank_reference(list(words))
+        want = textrank_plain(list(words))
         assert set(got[item]) == set(want)
         for w, v in want.items():
             assert got[item][w] == pytest.approx(v, abs=1e-9)
@@ -75,7 +75,7 @@ def test_textrank_keywords(spark, small_dir):
     idf = {r.word: r.idf for r in text_jobs.keyword_idf(spark, small_dir).collect()}
     want = set()
     for item, words in tokens.items():
-        ranks = textrank_reference(list(words)) if words else {}
+        ranks = textrank_plain(list(words)) if words else {}
         if len(ranks) < 11:
             continue
         weights = sorted(((-(r * idf.get(w, 1.0)), w) for w, r in ranks.items()))[:10]
