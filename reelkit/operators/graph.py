@@ -57,12 +57,17 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     Every source starts at 1; ``rank(v) = (1 - d) + d * sum rank(u) * m(u, v) / outdeg(u)``
     where ``m`` counts repeated edges.  Only nodes reached from a ranked node in the previous
     round keep a rank, so mass of nodes without out-edges is lost.  Edges are first reduced to
-    weighted distinct pairs; the lineage is cut with a checkpoint every few rounds.
+    weighted distinct pairs; the rank lineage is cut with a checkpoint every few rounds.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = weighted.groupBy("src").agg(F.sum("m").alias("outdeg"))
+    # Edge shares are checkpointed, then hash-partitioned by source and cached (a cached plan
+    # keeps its partitioning), so each round shuffles only the node-sized rank table, never
+    # the edges; a lost cache block is rebuilt from the checkpoint.
     share = (weighted.join(out, "src")
-             .select("src", "dst", (F.col("m") / F.col("outdeg")).alias("w"))).cache()
+             .select("src", "dst", (F.col("m") / F.col("outdeg")).alias("w"))
+             .checkpoint().repartition(parts, "src").cache())
     ranks = out.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     for i in range(rounds):
         contrib = (share.join(ranks.withColumnRenamed("node", "src"), "src")
