@@ -107,7 +107,8 @@ def item_profile_job(spark: SparkSession, base_dir: str,
     profile = X.item_profile(merged, read_table(spark, base_dir, "item_info"))
     (profile.write.mode("overwrite").format("parquet")
      .option("path", f"{root}/{table}").saveAsTable(table))
-    return spark.table(table)
+    # read this run's files rather than the table name, which a later run may repoint
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def cjk_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
