@@ -242,3 +242,15 @@ def test_consecutive_pairs_across_partitions(spark):
     want = sorted([("hot", t % 7, (t + 1) % 7) for t in range(199)]
                   + [("b", t % 3, (t + 1) % 3) for t in range(4)])
     assert got == want
+
+
+def test_recall_store_compaction_keeps_offers(spark, tmp_path):
+    store = recall.RecallStore(spark, str(tmp_path / "a"))
+    for batch, items in enumerate([[1, 2], [3], [2, 4]]):
+        df = spark.createDataFrame([("u", i) for i in items], "sn string, item_id long")
+        store.publish(df, "online", publication=f"b{batch}")
+    new = store.compact_into(str(tmp_path / "b"))
+    assert sorted(r.item_id for r in new.history().collect()) == [1, 2, 3, 4]
+    again = spark.createDataFrame([("u", 4), ("u", 5)], "sn string, item_id long")
+    assert [r.items for r in new.publish(again, "online").collect()] == [[5]]
+    assert new.lists().count() == store.lists().count() + 1
