@@ -212,3 +212,25 @@ def test_ctr_vectors_match_pipeline(spark, small_dir):
         dense = np.zeros(size)
         dense[idx] = val
         assert np.allclose(v, dense)
+
+
+def test_sparse_similar_pairs_are_exact(spark):
+    from reelkit.operators.embeddings import normalise_entries, sparse_similar_pairs
+    rng = np.random.default_rng(5)
+    entries = []
+    for item in range(150):
+        idx = rng.choice(40, size=rng.integers(1, 6), replace=False)
+        entries += [(item, int(i), float(rng.uniform(0.1, 1.0))) for i in idx]
+    df = normalise_entries(spark.createDataFrame(entries, "item_id long, idx int, value double"))
+    vec = {}
+    for r in df.collect():
+        vec.setdefault(r.item_id, np.zeros(40))[r.idx] = r.value
+    ids = sorted(vec)
+    exact = {(a, b) for a in ids for b in ids
+             if a != b and np.linalg.norm(vec[a] - vec[b]) < 1.0}
+    got = sparse_similar_pairs(df, 1.0).collect()
+    pairs = {(r.item_id, r.similar_id) for r in got}
+    assert len(pairs) == len(got) and pairs <= exact
+    for r in got:
+        assert r.distance == pytest.approx(np.linalg.norm(vec[r.item_id] - vec[r.similar_id]))
+    assert len(pairs) >= 0.8 * len(exact)
