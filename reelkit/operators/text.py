@@ -68,12 +68,22 @@ def vocabulary(tf: DataFrame, tokens: DataFrame, size: int = VOCAB_SIZE) -> Data
     """(index, word, idf) of the ``size`` most frequent words, ties by word.
 
     ``idf = ln((N + 1) / (df + 1))`` with N counting every document, empty ones included.
-    The global top-k is a bounded ``TakeOrderedAndProject``; only its ``size`` rows are
-    numbered in a single partition.
+    Words below the size-th largest total are cut first; the remaining global top-k is a
+    bounded ``TakeOrderedAndProject`` and only its ``size`` rows are numbered in a single
+    partition.
     """
     n_docs = tokens.agg(F.count(F.lit(1)).alias("n_docs"))
     stats = tf.groupBy("word").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    top = stats.orderBy(F.col("total").desc(), F.col("word")).limit(size)
+    # The size-th largest total, from a histogram of totals (one row per distinct total):
+    # only words at or above it can be in the vocabulary, so the final single-task sort sees
+    # about ``size`` rows instead of every word's statistics.
+    hist = stats.groupBy("total").agg(F.count(F.lit(1)).alias("_c"))
+    cum = hist.withColumn("_above", F.sum("_c").over(
+        Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, 0)))
+    cutoff = cum.filter(F.col("_above") >= size).agg(F.max("total").alias("_cutoff"))
+    candidates = with_row(stats, cutoff).filter(
+        F.col("_cutoff").isNull() | (F.col("total") >= F.col("_cutoff"))).drop("_cutoff")
+    top = candidates.orderBy(F.col("total").desc(), F.col("word")).limit(size)
     ranked = top.withColumn(
         "index", (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))) - 1)
         .cast("int"))
