@@ -253,3 +253,8 @@ UNION ALL
 SELECT 'app', t.msg_offset, t.err_msg, l.value
 FROM ({TAGGED_LOGS_SQL}) t JOIN app_logs l USING (msg_offset) WHERE t.err_msg IS NOT NULL
 """
+
+KEYSPACE_RUN_TOTALS_SQL = f"""
+SELECT CAST(sum(keys) AS BIGINT) AS lines, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM ({KEYSPACE_REPORT_SQL})
+"""

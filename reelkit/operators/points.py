@@ -91,3 +91,12 @@ SELECT f.id, CAST(l.label AS DOUBLE) AS label, [1, 2] AS indices,
        [CAST(f.hour AS DOUBLE), CAST(f.n AS DOUBLE)] AS "values"
 FROM ({ORDER_FEATURES_SQL}) f JOIN (SELECT DISTINCT id, label FROM points_labels) l USING (id)
 """
+
+ORDER_EVENT_TIMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM points_orders),
+t AS (SELECT *, CASE WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                     THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS event_time FROM d)
+SELECT id, member_id, time, event_time, CAST(hour(event_time) AS INTEGER) AS hour,
+       epoch_ms(event_time) AS epoch_ms
+FROM t
+"""

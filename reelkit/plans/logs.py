@@ -62,3 +62,11 @@ def keyspace_memory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     (report.agg(F.sum("keys").alias("lines"), F.sum("bytes").alias("bytes"))
      .write.mode("overwrite").json(f"{out}/run_totals"))
     return report
+
+
+def keyspace_run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines counted (header excluded, repeats included) and bytes summed by one key-store
+    memory report run, as one row."""
+    lines = L.keyspace_lines(read_table(spark, base_dir, "key_dump"))
+    return lines.agg(F.count(F.lit(1)).alias("lines"),
+                     F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))

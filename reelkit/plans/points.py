@@ -107,3 +107,13 @@ def points_abuse_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
                                           F.avg("n").alias("centre_n"))
     return rows.join(F.broadcast(centres), "cluster").select("id", "cluster", "centre_hour",
                                                             "centre_n")
+
+
+def order_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders with their text time normalised: UTC timestamp (null when it is not a
+    real ``yyyy-MM-dd HH:mm:ss`` time), hour of day and epoch milliseconds."""
+    from reelkit.functions.columns import event_time_features
+    orders = read_table(spark, base_dir, "points_orders").dropDuplicates()
+    return event_time_features(orders, "time").select(
+        "id", "member_id", "time", "event_time", F.col("hour").cast("int").alias("hour"),
+        "epoch_ms")
