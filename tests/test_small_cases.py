@@ -254,3 +254,32 @@ def test_recall_store_compaction_keeps_offers(spark, tmp_path):
     again = spark.createDataFrame([("u", 4), ("u", 5)], "sn string, item_id long")
     assert [r.items for r in new.publish(again, "online").collect()] == [[5]]
     assert new.lists().count() == store.lists().count() + 1
+
+
+def test_upsert_twice_is_stable(spark, small_dir):
+    from reelkit.operators import cells, watch
+    from reelkit.sources.tables import read_table
+    current = (actions.timed_actions(read_table(spark, small_dir, "user_action"))
+               .select("sn", "item_id", "event_time", "duration"))
+    updates = (watch.parse_watch_messages(read_table(spark, small_dir, "watch_stream"))
+               .filter(F.col("err").isNull() & F.col("event_time").isNotNull())
+               .select("sn", "item_id", "event_time", "duration"))
+    keys, order = ["sn", "item_id"], ["event_time", "duration"]
+    once = cells.upsert_latest(current, updates, keys, order)
+    twice = cells.upsert_latest(once, updates, keys, order)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_index_extension_is_stable(spark, small_dir):
+    from reelkit.operators import features
+    from reelkit.sources.tables import read_table
+    values = features.region_values(read_table(spark, small_dir, "user_info"))
+    base = features.dense_index(values.orderBy("kind", "value").limit(5))
+    grown = features.extend_index(base, values)
+    again = features.extend_index(grown, values)
+    assert grown.exceptAll(again).count() == 0 and again.exceptAll(grown).count() == 0
+    kept = (base.withColumnRenamed("idx", "old").join(grown, ["kind", "value"])
+            .filter(F.col("old") != F.col("idx")))
+    assert kept.count() == 0
+    per_kind = grown.groupBy("kind").agg(F.count("*").alias("n"), F.max("idx").alias("m"))
+    assert per_kind.filter(F.col("n") != F.col("m") + 1).count() == 0
