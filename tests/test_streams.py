@@ -24,11 +24,12 @@ def split_into_files(df, folder, parts):
 
 
 def move_files(spark, src_paths, dest):
+    """Hard-link the staged files into the folder the stream watches."""
     os.makedirs(dest, exist_ok=True)
-    for i, p in enumerate(src_paths):
+    for p in src_paths:
         for name in os.listdir(p):
             if name.endswith(".parquet"):
-                os.link(os.path.join(p, name), os.path.join(dest, f"f{i:03d}-{name}"))
+                os.link(os.path.join(p, name), os.path.join(dest, f"{os.path.basename(p)}-{name}"))
 
 
 def test_online_recall_and_hot_items_restart(spark, small_dir, tmp_path):
@@ -81,3 +82,16 @@ def test_batch_and_stream_share_transforms(spark, small_dir):
     batch = logs.structure_access_lines(lines)
     assert canon(batch.collect()) == canon(
         log_streams.tomcat_log_stream(spark, small_dir).collect())
+
+
+def test_tagged_log_stream_restart(spark, small_dir, tmp_path):
+    records = read_table(spark, small_dir, "app_logs")
+    parts = split_into_files(records, str(tmp_path / "staged"), 2)
+    inbox, out, ckpt = (str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    for part in parts:
+        move_files(spark, [part], inbox)
+        log_streams.run_tagged_log_stream(folder_stream(spark, inbox, records.schema), out, ckpt
+                                          ).awaitTermination()
+    got = log_streams.read_json_records(spark, out, log_streams.TAGGED_SCHEMA)
+    assert got.count() == got.select("msg_offset").distinct().count()
+    assert_same(got, small_dir, logs.TAGGED_LOGS_SQL)
