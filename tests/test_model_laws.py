@@ -234,3 +234,42 @@ def test_sparse_similar_pairs_are_exact(spark):
     for r in got:
         assert r.distance == pytest.approx(np.linalg.norm(vec[r.item_id] - vec[r.similar_id]))
     assert len(pairs) >= 0.8 * len(exact)
+
+
+def test_word_and_document_vectors(spark, small_dir, tmp_path):
+    from reelkit.operators import embeddings as V
+    tokens = text_jobs.item_tokens(spark, small_dir).cache()
+    model = V.train_word_vectors(tokens, size=16)
+    model.write().overwrite().save(str(tmp_path / "w2v"))
+    from pyspark.ml.feature import Word2VecModel
+    reloaded = Word2VecModel.load(str(tmp_path / "w2v"))
+    vectors = {r.word: np.array(r.vector) for r in V.word_vector_table(reloaded).collect()}
+    counts = {}
+    for r in tokens.collect():
+        for w in r.words:
+            counts[w] = counts.get(w, 0) + 1
+    assert vectors and all(len(v) == 16 and counts[w] >= 3 for w, v in vectors.items())
+    table = spark.createDataFrame([(w, v.tolist()) for w, v in vectors.items()],
+                                  "word string, vector array<double>")
+    docs = {r.item_id: np.array(r.vector) for r in V.document_vectors(tokens, table).collect()}
+    for r in tokens.collect()[:30]:
+        known = [vectors[w] for w in r.words if w in vectors]
+        if not known:
+            assert r.item_id not in docs
+            continue
+        assert np.allclose(docs[r.item_id], np.sum(known, axis=0) / len(r.words))
+
+
+def test_als_offers_k_distinct_items(spark, small_dir):
+    from reelkit.operators.actions import user_interest
+    from reelkit.operators.factorization import als_candidates
+    interest = user_interest(read_table(spark, small_dir, "user_action"),
+                             read_table(spark, small_dir, "item_info")).cache()
+    recs = als_candidates(interest, k=10).toPandas()
+    items = {r.item_id for r in interest.select("item_id").distinct().collect()}
+    users = {r.sn for r in interest.select("sn").distinct().collect()}
+    per_user = recs.groupby("sn").item_id.agg(["count", "nunique"])
+    assert set(recs.sn) == users
+    assert (per_user["count"] == per_user["nunique"]).all()
+    assert (per_user["count"] == min(10, len(items))).all()
+    assert set(recs.item_id) <= items
