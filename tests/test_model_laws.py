@@ -273,3 +273,36 @@ def test_als_offers_k_distinct_items(spark, small_dir):
     assert (per_user["count"] == per_user["nunique"]).all()
     assert (per_user["count"] == min(10, len(items))).all()
     assert set(recs.item_id) <= items
+
+
+def test_app_download_sign_rule_and_reload(spark, small_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    from reelkit.operators import features as FE
+    from reelkit.plans.features import _model_vocabulary, fit_app_download
+    parsed = FE.parse_named_features(read_table(spark, small_dir, "feature_samples")) \
+        .filter("accepted").select("label", "names").cache()
+    names = _model_vocabulary(FE.name_vocabulary(parsed), "name")
+    model = fit_app_download(parsed, names)
+    lr = model.stages[-1]
+    weight = dict(zip(names, lr.coefficients.toArray()))
+    rows = parsed.collect()
+    right = sum((lr.intercept + sum(weight[n] for n in set(r.names)) > 0) == (r.label == 1)
+                for r in rows)
+    ones = sum(r.label for r in rows)
+    assert right >= max(ones, len(rows) - ones)
+    model.write().overwrite().save(str(tmp_path / "m"))
+    again = PipelineModel.load(str(tmp_path / "m"))
+    a = [r.prediction for r in model.transform(parsed).collect()]
+    b = [r.prediction for r in again.transform(parsed).collect()]
+    assert a == b
+
+
+def test_item_vector_entries(spark):
+    from reelkit.operators.embeddings import item_vector_entries
+    keywords = spark.createDataFrame([(1, ["a", "b", "z"])], "item_id long, keywords array<string>")
+    tfidf = spark.createDataFrame([(1, "a", 2.0)], "item_id long, word string, tfidf double")
+    vectors = spark.createDataFrame([("a", [1.0, 3.0])], "word string, vector array<double>")
+    vocab = spark.createDataFrame([(0, "a", 0.1), (1, "b", 0.2)],
+                                  "index int, word string, idf double")
+    got = sorted(tuple(r) for r in item_vector_entries(keywords, tfidf, vectors, vocab).collect())
+    assert got == [(1, 0, 4.0), (1, 1, 1.0)]
