@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.columns import with_row
+from reelkit.session import checkpoint
 
 
 def logistic_scores(df: DataFrame, weights: dict[str, float], intercept: float,
@@ -44,7 +45,7 @@ def running_offsets(df: DataFrame, order: str, weight: str) -> DataFrame:
     its weights, a window over those few partition totals gives each partition an offset, and
     a window inside each partition finishes the running sum.
     """
-    tagged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    tagged = checkpoint(df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()))
     totals = tagged.groupBy("_pid").agg(F.sum(weight).alias("_t"))
     prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(prev), F.lit(0)).alias("_off"))

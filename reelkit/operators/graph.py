@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.session import checkpoint
+
 DAMPING = 0.85
 ROUNDS = 10
 CHECKPOINT_EVERY = 3
@@ -20,8 +22,8 @@ def consecutive_pairs(df: DataFrame, key: str, order: list[str], value: str) ->
     partition's first row, a table of two rows per partition.
     """
     cols = [key, *order, value]
-    tagged = (df.select(*cols).repartitionByRange(key, *order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    tagged = checkpoint(df.select(*cols).repartitionByRange(key, *order)
+                        .withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(key, *order)
     inside = (tagged.select(key, F.col(value).alias("src"),
                             F.lead(key).over(w).alias("_next_key"),
@@ -65,9 +67,8 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     # Edge shares are checkpointed, then hash-partitioned by source and cached (a cached plan
     # keeps its partitioning), so each round shuffles only the node-sized rank table, never
     # the edges; a lost cache block is rebuilt from the checkpoint.
-    share = (weighted.join(out, "src")
-             .select("src", "dst", (F.col("m") / F.col("outdeg")).alias("w"))
-             .checkpoint().repartition(parts, "src").cache())
+    share = checkpoint(weighted.join(out, "src").select(
+        "src", "dst", (F.col("m") / F.col("outdeg")).alias("w"))).repartition(parts, "src").cache()
     ranks = out.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     for i in range(rounds):
         contrib = (share.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -75,7 +76,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         ranks = contrib.select(F.col("dst").alias("node"),
                                ((1 - damping) + damping * F.col("s")).alias("rank"))
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
-            ranks = ranks.checkpoint()
+            ranks = checkpoint(ranks)
     return ranks
 
 

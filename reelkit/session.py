@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,3 +77,10 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under :func:`work_root`."""
     return f"{work_root(spark)}/reelkit/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Eagerly checkpoint ``df`` into the shared work folder (set up on first use), cutting its
+    lineage so a lost executor costs a re-read, not a recomputation."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
