@@ -283,3 +283,12 @@ def test_index_extension_is_stable(spark, small_dir):
     assert kept.count() == 0
     per_kind = grown.groupBy("kind").agg(F.count("*").alias("n"), F.max("idx").alias("m"))
     assert per_kind.filter(F.col("n") != F.col("m") + 1).count() == 0
+
+
+def test_recall_lists_expire_after_ttl(spark, tmp_path):
+    store = recall.RecallStore(spark, str(tmp_path / "store"), ttl_days=30)
+    df = spark.createDataFrame([("u", 1)], "sn string, item_id long")
+    store.publish(df, "content", now="2026-01-01 00:00:00")
+    assert store.lists("2026-01-20 00:00:00").count() == 1
+    assert store.lists("2026-02-15 00:00:00").count() == 0
+    assert store.history().count() == 1
