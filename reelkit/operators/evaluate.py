@@ -178,3 +178,9 @@ SELECT CASE WHEN (SELECT k FROM k) >= 2 THEN
            ELSE (per.b - per.a) / greatest(per.a, per.b) END) END AS silhouette
 FROM p LEFT JOIN per USING (i)
 """
+
+CLASS_RESAMPLE_SQL = """
+SELECT * FROM health_checks WHERE label IS DISTINCT FROM 1.0
+UNION ALL
+(SELECT * FROM health_checks WHERE label = 1.0 ORDER BY record_id LIMIT 1)
+"""

@@ -292,3 +292,20 @@ def test_recall_lists_expire_after_ttl(spark, tmp_path):
     assert store.lists("2026-01-20 00:00:00").count() == 1
     assert store.lists("2026-02-15 00:00:00").count() == 0
     assert store.history().count() == 1
+
+
+def test_profile_cells_format_scores_half_up(spark, small_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+    from reelkit.operators import cells
+    profile = spark.createDataFrame(
+        [("u", 1, ["a", "b"], 1.23455, "P", None), ("u", 2, [], 0.00005, "P", None)],
+        "sn string, item_id long, keywords array<string>, score double, province string, "
+        "city string")
+    got = {(r.family, r.qualifier): r.value for r in cells.profile_cells(profile).collect()}
+    want = Decimal(repr(1.23455)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    assert got[("label", "itemID:1")] == f"keyWord:a\tb|score:{want}"
+    assert got[("label", "itemID:2")] == "keyWord:|score:0.0001"
+    assert got[("info", "province")] == "P" and ("info", "city") not in got
+    back = {r.item_id: (r.keywords, r.score) for r in cells.cells_to_profile(
+        cells.profile_cells(profile)).collect()}
+    assert back[1] == (["a", "b"], float(want)) and back[2] == ([], 0.0001)
