@@ -42,7 +42,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table; tables with a fixed schema are read by it."""
+    """Read one input table; tables with a fixed schema are read by it.
+
+    All text times in these tables are UTC, and hours and days are taken in UTC, so the
+    session time zone is set to UTC when it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in FIXED_SCHEMAS:
         reader = reader.schema(FIXED_SCHEMAS[name])

@@ -309,3 +309,15 @@ def test_profile_cells_format_scores_half_up(spark, small_dir):
     back = {r.item_id: (r.keywords, r.score) for r in cells.cells_to_profile(
         cells.profile_cells(profile)).collect()}
     assert back[1] == (["a", "b"], float(want)) and back[2] == ([], 0.0001)
+
+
+def test_jobs_read_times_as_utc(spark, small_dir):
+    from reelkit.plans import points as points_jobs
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = points_jobs.order_event_times(spark, small_dir).filter(
+            F.col("event_time").isNotNull()).first()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert row.hour == int(row.time[11:13])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
