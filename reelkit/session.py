@@ -2,12 +2,12 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent (a local run or a
-test) does :func:`work_root` pick a private temporary folder and record it in the session.
+test) does :func:`work_root` pick a private temporary folder, remembered for the application.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -59,18 +59,26 @@ def build_session(app_name: str = "reelkit", master: str | None = None,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables (``spark.checkpoint.dir``).
 
-    When the setting is missing a fresh private folder is created and registered, which is only
-    meant for local runs and tests.
+    Without that setting a local session gets a temporary folder of its own.  A cluster's
+    executors couldn't see such a folder, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not root:
-        root = tempfile.mkdtemp(prefix="reelkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can "
+                             f"reach: jobs on {context.master} keep their tables there.")
+        if context.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="reelkit-")
+        root = _LOCAL_ROOTS[context.applicationId]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root.rstrip('/')}/lineage")
     return root.rstrip("/")
 
 
