@@ -25,6 +25,9 @@ SAMPLE_ROWS = 20_000
 TERMS = 5000
 TERM_DOCS = 3
 PREFIX = 4
+#: Chi-square of a term's abusive documents from which the model uses it; chance alone rarely gives
+#: as much, and terms without a signal would add up in long texts.
+SIGNAL = 15.0
 #: Share of abusive terms among a text's terms from which the abuse is severe.
 SEVERE_SHARE = 0.05
 
@@ -95,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).filter(F.col("n") >= TERM_DOCS)
     expected = F.col("n") * (abusive / size)
     chosen = (seen.withColumn("_d", (F.col("bad") - expected) ** 2 / expected)
-              .orderBy(F.desc("_d"), "term").limit(TERMS).toPandas())
+              .filter(F.col("_d") >= SIGNAL).orderBy(F.desc("_d"), "term").limit(TERMS).toPandas())
     places = {t: i for i, t in enumerate(chosen["term"])}
     only_bad = (chosen["bad"] == chosen["n"]).to_numpy()
     known = F.array_intersect("terms", F.lit(list(places)))
