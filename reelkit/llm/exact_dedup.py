@@ -41,7 +41,7 @@ def frequent_digests(digests: DataFrame, tracked: int = TRACKED) -> DataFrame:
     """
     summaries = (digests.groupBy((F.spark_partition_id() % 256).alias("_part"))
                  .agg(F.expr(f"approx_top_k_accumulate(text_sha256, {tracked})").alias("_s")))
-    candidates = (summaries.groupBy(F.lit(0))  # combining without a key fails on empty partitions
+    candidates = (summaries.groupBy(F.lit("all"))  # without a key, combining fails on empty partitions
                   .agg(F.expr(f"approx_top_k_combine(_s, {tracked})").alias("_s"))
                   .select(F.explode(F.expr(f"approx_top_k_estimate(_s, {tracked})")).alias("_c"))
                   .select(F.col("_c.item").alias("text_sha256")))
