@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,8 @@ OWN_BLANK = "\ud800"
 MODEL_NAME = "piece_bpe_32k.model"
 #: Words whose encodings a task remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Texts that a task encodes before it hands them on, which bounds its memory.
+SLICE_ROWS = 256
 
 
 class Pieces(NamedTuple):
@@ -77,33 +80,40 @@ class WordEncoder(dict):
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in pieces.scores.items():
             self.automaton.add_word(piece, (len(piece), number, score))
+        unknown = min((s for _, s in pieces.scores.values()), default=0.0) - 10
+        for character in set("".join(pieces.scores)) - pieces.scores.keys():
+            self.automaton.add_word(character, (1, -1, unknown))
         self.automaton.make_automaton()
-        self.unknown_score = min((s for _, s in pieces.scores.values()), default=0.0) - 10
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = ids = np.array(self.best_pieces(word.replace(" ", BLANK)), np.int32).tobytes()
+        self[word] = ids = array("i", self.best_pieces(word.replace(" ", BLANK))).tobytes()
         return ids
 
     def best_pieces(self, word: str) -> list[int]:
-        """Ids of the pieces with the largest total score.  A character that no piece covers
-        costs more than any piece and becomes its UTF-8 bytes."""
-        best, back, known = [0.0], [(0, -1)], 0
+        """Ids of the pieces with the largest total score.
+
+        A character that isn't a piece costs more than any piece and becomes its UTF-8 bytes.  One
+        that is in no piece at all has no match: every way passes it, so its cost doesn't matter.
+        """
+        size = len(word) + 1
+        best, back, number_at = [-1e9 * i for i in range(size)], list(range(-1, size)), [-1] * size
         for end, (length, number, score) in self.automaton.iter(word):
-            for known in range(known + 1, end + 2):
-                best.append(best[-1] + self.unknown_score)
-                back.append((known - 1, -1))
-            if best[end + 1 - length] + score > best[end + 1]:
-                best[end + 1], back[end + 1] = best[end + 1 - length] + score, (end + 1 - length,
-                                                                                 number)
-        back += [(at, -1) for at in range(known, len(word))]
-        ids, at = [], len(word)
+            end += 1
+            score += best[end - length]
+            if score > best[end]:
+                best[end], back[end], number_at[end] = score, end - length, number
+        ids, at = [], size - 1
         while at:
-            start, number = back[at]
-            ids += [number] if number >= 0 else self.character_ids(word[start])[::-1]
-            at = start
-        return ids[::-1]
+            number = number_at[at]
+            if number >= 0:
+                ids.append(number)
+            else:
+                ids += self.character_ids(word[at - 1])[::-1]
+            at = back[at]
+        ids.reverse()
+        return ids
 
     def character_ids(self, character: str) -> list[int]:
         if not self.pieces.byte_ids:
@@ -121,7 +131,7 @@ class WordEncoder(dict):
 
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
     """The text of piece ids, without the blank that encoding puts before it."""
-    return b"".join([pieces.decoded[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+    return b"".join(map(pieces.decoded.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -133,23 +143,20 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """
     pieces = load_pieces(model_file)
 
-    @F.arrow_udf("array<int>")
-    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(pieces)
-        for texts in batches:
-            encoded = [encoder.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends),
-                                           pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-
-    @F.arrow_udf("string")
-    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([decode(ids.values.to_numpy(), pieces) for ids in lists], pa.string())
-
-    return (docs.select("doc_id", to_ids("text").alias("ids"))
-            .select("doc_id", "ids", F.size("ids").alias("n_pieces"),
-                    to_text("ids").alias("decoded")))
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                rows = [np.frombuffer(encoder.encode(text.as_py()), np.int32)
+                        for text in batch.slice(start, SLICE_ROWS)]
+                ends = np.cumsum([0] + [len(r) for r in rows]).astype(np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows))),
+                     pa.array([decode(r, pieces) for r in rows], pa.string())], ["ids", "decoded"])
+
+    return (docs.select("doc_id", encoded("text").alias("_e"))
+            .select("doc_id", "_e.ids", F.size("_e.ids").alias("n_pieces"), "_e.decoded"))
 
 
 def model_path(folder: str | None = None) -> str:
