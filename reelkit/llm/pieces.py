@@ -31,7 +31,8 @@ BLANK = "▁"
 #: Stands for a BLANK character of the text itself; no text holds this half of a surrogate pair.
 OWN_BLANK = "\ud800"
 MODEL_NAME = "piece_bpe_32k.model"
-#: Words whose encodings a task remembers before it starts afresh.
+#: Words whose encodings a task remembers before it starts afresh; it then keeps those of the last
+#: such set that come again.
 REMEMBERED = 200_000
 #: Texts that a task encodes before it hands them on, which bounds its memory.
 SLICE_ROWS = 256
@@ -77,6 +78,7 @@ class WordEncoder(dict):
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
+        self.earlier: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in pieces.scores.items():
             self.automaton.add_word(piece, (len(piece), number, score))
@@ -87,8 +89,12 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        self[word] = ids = array("i", self.best_pieces(word.replace(" ", BLANK))).tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = array("i", self.best_pieces(word.replace(" ", BLANK))).tobytes()
+        self[word] = ids
         return ids
 
     def best_pieces(self, word: str) -> list[int]:
