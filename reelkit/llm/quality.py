@@ -61,7 +61,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def measures(texts: pd.Series) -> np.ndarray:
-    return np.array([text_measures(t) for t in texts], dtype=float).reshape(len(texts), -1)
+    return np.array([text_measures(t) for t in texts], dtype=float).reshape(
+        -1, len(text_measures(b"")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
@@ -81,9 +82,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     sample = (docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")
               .select("doc_id", "quality", measured(F.col("text").cast("binary")).alias("m"))
               .toPandas().sort_values(["doc_id", "quality"], kind="stable"))
-    features = np.array(sample["m"].tolist(), dtype=float).reshape(len(sample), -1)
-    if not len(sample):
-        features = np.zeros((0, len(text_measures(b""))))
+    features = np.array(sample["m"].tolist(), dtype=float).reshape(-1, len(text_measures(b"")))
     return fit(features, sample["quality"].to_numpy(float))
 
 

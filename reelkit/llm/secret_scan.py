@@ -26,7 +26,7 @@ PATTERNS = {
 #: Strings that the Markov models judge.
 LONG_STRING = r"[A-Za-z0-9]{20,}"
 #: Samples of ordinary identifiers, and the documents that they are taken from, about.
-IDENTIFIER = r"[A-Za-z0-9]{4,}"
+IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z0-9]{4,19}(?![A-Za-z0-9])"
 SAMPLE_DOCS = 5000
 MARKOV = "markov"
 KINDS = [*PATTERNS, MARKOV]
@@ -73,7 +73,8 @@ def character_pairs(strings: DataFrame) -> DataFrame:
 def ratio_table(strings: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of ALPHABET characters, random against ordinary, row by row.
 
-    Every pair counts once more than it was seen, so without samples all ratios are zero.
+    Every pair counts once more than it was seen, so without samples all ratios are zero.  Half of
+    the random model is uniform, for random strings of other characters than the samples have.
     """
     size = len(ALPHABET)
     counts = np.ones((2, size, size))
@@ -81,8 +82,8 @@ def ratio_table(strings: DataFrame) -> np.ndarray:
         first, second = ALPHABET.find(pair[0]), ALPHABET.find(pair[1])
         if first >= 0 and second >= 0:
             counts[int(random), first, second] += n
-    ordinary, random = np.log(counts / counts.sum(2, keepdims=True))
-    return (random - ordinary).ravel()
+    ordinary, random = counts / counts.sum(2, keepdims=True)
+    return np.log((random + 1 / size) / 2 / ordinary).ravel()
 
 
 def randomness(value: Column, table: np.ndarray) -> Column:

@@ -28,8 +28,6 @@ PREFIX = 4
 #: Chi-square of a term's abusive documents from which the model uses it; chance alone rarely gives
 #: as much, and terms without a signal would add up in long texts.
 SIGNAL = 15.0
-#: Share of abusive terms among a text's terms from which the abuse is severe.
-SEVERE_SHARE = 0.05
 
 
 class OrdinalModel(NamedTuple):
@@ -67,9 +65,9 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, width: int, top: int
         chance = 1 / (1 + np.exp(np.clip(state[width:][None, :] - sums[:, None], -30, 30)))
         wrong = chance - above
         slope = np.concatenate([
-            np.bincount(terms, wrong.sum(1)[texts], width) + 0.01 * state[:width], -wrong.sum(0)])
+            np.bincount(terms, wrong.sum(1)[texts], width) + 0.001 * state[:width], -wrong.sum(0)])
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-        state -= 0.05 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+        state -= 0.1 * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
         state[width:] = np.maximum.accumulate(state[width:])
     return state[:width], state[width:]
 
@@ -77,8 +75,8 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, width: int, top: int
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
     """Fit a model to the documents with a 0/1 ``toxic`` label that aren't held out.
 
-    Abusive documents are graded 1, or 2 where the terms that only abusive documents use make up
-    SEVERE_SHARE of their terms.  The model keeps the terms whose documents differ most in
+    Abusive documents are graded 1, or 2 where they have more of the terms that only abusive
+    documents use than the median of them.  The model keeps the terms whose documents differ most in
     their labels.  Without labels every text gets severity 0.
     """
     rows = (labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
@@ -102,11 +100,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     places = {t: i for i, t in enumerate(chosen["term"])}
     only_bad = (chosen["bad"] == chosen["n"]).to_numpy()
     known = F.array_intersect("terms", F.lit(list(places)))
-    sample = (terms.select("doc_id", "toxic", F.size("terms").alias("size"), known.alias("terms"))
+    sample = (terms.select("doc_id", "toxic", known.alias("terms"))
               .toPandas().sort_values(["doc_id", "toxic"], kind="stable"))
     found = [np.array([places[t] for t in ts], dtype=int) for ts in sample["terms"]]
-    share = np.array([only_bad[f].sum() for f in found]) / np.maximum(sample["size"].to_numpy(), 1)
-    grades = np.where(sample["toxic"].to_numpy() > 0, 1 + (share >= SEVERE_SHARE), 0)
+    counts, toxic = np.array([only_bad[f].sum() for f in found]), sample["toxic"].to_numpy() > 0
+    grades = np.where(toxic, 1 + (counts > np.median(counts[toxic])), 0)
     weights, thresholds = fit_ordinal(found, grades, len(places), 2)
     return OrdinalModel(dict(zip(places, weights.tolist())), thresholds)
 
