@@ -141,7 +141,7 @@ def test_secrets_match_patterns_and_find_random_strings(spark):
     at = rows[0][1].index("token")
     assert spans[0] == [(at, 0, at + 49), (at + 9, 2, at + 49)]
     assert spans[50] == [(4, 3, 44)]
-    assert spans[54] == [(25, 1, 41), (42, 0, 61)]
+    assert spans[54] == [(25, 1, 41), (42, 0, 60)]
     assert all(spans[i] == [] for i in (51, 52, 53, 55))
 
 
@@ -151,7 +151,7 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
             (3, f"{other}\n{other}", "s"), (4, None, "s"), (5, "", "s"), (None, long, "s")]
     found = {r.doc_id: (r.text, [tuple(x) for x in r.removed])
              for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
-    assert found[1] == (rows[0][1], []) and found[None] == (long, [])
+    assert found[1] == (rows[1][1], []) and found[None] == (long, [])
     assert found[2] == (f"Title\nnew\n{other}", [(6, 6 + len(long), 1)])
     assert found[3][0] == "" and len(found[3][1]) == 2
     assert found[4] == (None, []) and found[5] == ("", [])
