@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text times must look exactly like this and name a real calendar date.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A word is a maximal run of Unicode letters or decimal digits.
@@ -21,7 +21,7 @@ URL_SCHEMES = ["http", "https", "ftp", "file"]
 URL_PATTERN = r"^(.*?)://([^/?#]*)(/[^?#]*)?"
 
 # A signed integer as written in text fields.
-INTEGER_PATTERN = r"^-?\d+$"
+INTEGER_PATTERN = r"^-?\d+\z"
 
 
 def strict_time(col: Column | str) -> Column:
@@ -40,6 +40,11 @@ def parse_bigint(col: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
+def covers_more_than(duration: Column, length: Column, part: int) -> Column:
+    """True where ``part`` times a whole duration exceeds a whole length, without overflow."""
+    return duration > F.call_function("div", length, F.lit(part).cast("bigint"))
+
+
 def word_runs(text: Column) -> Column:
     """Lower-case ``text`` and cut it into letter-or-digit runs, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

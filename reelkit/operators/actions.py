@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.columns import catalogue_rows, strict_time
+from reelkit.functions.columns import catalogue_rows, covers_more_than, strict_time
 
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 SECONDS_PER_DAY = 86400
@@ -68,7 +68,7 @@ def engaged_pairs(actions: DataFrame, items: DataFrame) -> DataFrame:
     acts = actions.filter(F.col("sn").isNotNull() & (F.col("sn") != "unknown")
                           & F.col("duration").isNotNull()).select("sn", "item_id", "duration")
     joined = acts.join(item_lengths(items), "item_id")
-    keep = (10 * F.col("duration") > F.col("length")) & (F.col("duration") < F.col("length"))
+    keep = covers_more_than(F.col("duration"), F.col("length"), 10) & (F.col("duration") < F.col("length"))
     return joined.filter(keep).select("sn", "item_id").distinct()
 
 
@@ -80,7 +80,7 @@ def item_engagement_daily(actions: DataFrame, items: DataFrame) -> DataFrame:
     lengths = (catalogue_rows(items).filter(F.col("length") > 0)
                .select(F.col("id").alias("item_id"), "length"))
     joined = acts.join(lengths, "item_id")
-    engaged = (10 * F.col("duration") > F.col("length")) & (F.col("duration") < F.col("length"))
+    engaged = covers_more_than(F.col("duration"), F.col("length"), 10) & (F.col("duration") < F.col("length"))
     full = F.col("duration") >= F.col("length")
     return (joined.groupBy("item_id", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("actions"),

@@ -57,14 +57,13 @@ def running_offsets(df: DataFrame, order: str, weight: str) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-            positive: float = 1.0, digits: int = 12) -> DataFrame:
+            positive: float = 1.0) -> DataFrame:
     """Rank-sum AUC with mid-ranks for ties; null when a class is empty.
 
-    ``auc = (sum of positive ranks - M(M+1)/2) / (M * N)``.  Scores are rounded to ``digits``
-    decimals before ranking so that equal scores reached by different float paths tie.
+    ``auc = (sum of positive ranks - M(M+1)/2) / (M * N)``.  Only equal scores tie.
     """
     s = scored.filter(F.col(score).isNotNull())
-    by_score = s.groupBy(F.round(F.col(score), digits).alias("s")).agg(
+    by_score = s.groupBy(F.col(score).alias("s")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col(label) == positive, 1)).alias("pos"))
     ranked = running_offsets(by_score, "s", "n")
@@ -152,7 +151,7 @@ SELECT acc AS accuracy, 1 - acc AS error FROM (
 """
 
 ROC_AUC_SQL = f"""
-WITH s0 AS (SELECT round(score, 12) AS score, label FROM ({HEALTH_SCORES_SQL})
+WITH s0 AS (SELECT score, label FROM ({HEALTH_SCORES_SQL})
             WHERE score IS NOT NULL),
 s AS (SELECT score, label, rank() OVER (ORDER BY score) AS r0,
              count(*) OVER (PARTITION BY score) AS c FROM s0),

@@ -66,7 +66,10 @@ def structure_tagged_logs(records: DataFrame, marker: str = MARKER) -> DataFrame
     text: a string's content, or the compact JSON of any other value.
     """
     kept = records.filter(F.col("value").contains(marker))
-    is_object = F.json_object_keys("value").isNotNull()
+    # Inside brackets, text after the object or single quotes break the strict parser.
+    boxed = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    is_object = (F.try_parse_json(boxed).isNotNull() & (F.json_array_length(boxed) == 1)
+                 & F.json_object_keys("value").isNotNull())
     parsed = F.from_json("value", "message string, tags string")
     staged = kept.select("msg_offset", is_object.alias("_ok"), parsed.alias("_j"))
     message = F.when(F.col("_ok"), F.col("_j.message"))

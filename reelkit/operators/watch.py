@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.columns import INTEGER_PATTERN, parse_bigint, strict_time
+from reelkit.functions.columns import INTEGER_PATTERN, covers_more_than, parse_bigint, strict_time
 
 
 def parse_watch_messages(messages: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def triggering_watches(parsed: DataFrame, lengths: DataFrame) -> DataFrame:
     """Good watches that covered more than half of a known item (``2 * duration > length``)."""
     return (parsed.filter(F.col("err").isNull())
             .join(lengths, "item_id")
-            .filter(2 * F.col("duration") > F.col("length")))
+            .filter(covers_more_than(F.col("duration"), F.col("length"), 2)))
 
 
 WATCH_MESSAGE_PARSE_SQL = """

@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Replay the Parquet table ``<base_dir>/<name>.parquet`` as a stream."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(base_dir))
+def table_stream(spark: SparkSession, base_dir: str, name: str, staging: str,
+                 batches: int = 4) -> DataFrame:
+    """Replay the Parquet table ``<base_dir>/<name>.parquet`` as a stream of several batches.
+
+    A table that is a folder is streamed from where it lies.  One that is a single file would come
+    as a single batch, so it is first dealt over some files in the folder ``staging``.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.getFileStatus(at).isDirectory():
+        table.repartition(batches).write.mode("overwrite").parquet(staging)
+        path = staging
+    count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return folder_stream(spark, path, table.schema, max(1, -(-count // batches)))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1

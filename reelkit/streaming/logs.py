@@ -40,7 +40,7 @@ def run_tagged_log_stream(source: DataFrame, out: str, checkpoint: str,
 def tomcat_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the access-line topic through the streaming job; returns the published records."""
     root = run_folder(spark, "tomcat_log_stream")
-    q = run_access_log_stream(table_stream(spark, base_dir, "tomcat_lines"),
+    q = run_access_log_stream(table_stream(spark, base_dir, "tomcat_lines", f"{root}/topic"),
                               f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return read_json_records(spark, f"{root}/out", ACCESS_SCHEMA)
@@ -49,7 +49,7 @@ def tomcat_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def authserver_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the tagged-log topic through the streaming job; returns the published records."""
     root = run_folder(spark, "authserver_log_stream")
-    q = run_tagged_log_stream(table_stream(spark, base_dir, "app_logs"),
+    q = run_tagged_log_stream(table_stream(spark, base_dir, "app_logs", f"{root}/topic"),
                               f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return read_json_records(spark, f"{root}/out", TAGGED_SCHEMA)

@@ -8,6 +8,8 @@ rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,18 @@ def _trigger(stream: DataFrame, lengths: DataFrame) -> DataFrame:
 def start_online_recall(stream: DataFrame, lengths: DataFrame, similar: DataFrame,
                         store: R.RecallStore, checkpoint: str, available_now: bool = False,
                         channel: str = "online"):
-    """Offer the neighbours of every triggering watch, batch by batch, through ``store``."""
+    """Offer the neighbours of every triggering watch, batch by batch, through ``store``.
+
+    Publications are named after the checkpoint's location: a restart from it repeats its batches
+    under their old names, and a stream with another checkpoint adds to what the store holds.
+    """
+    stream_id = zlib.crc32(checkpoint.encode())
     similar = similar.select("item_id", "similar_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         cands = (batch.join(similar, "item_id")
                  .select("sn", F.col("similar_id").alias("item_id")).distinct())
-        store.publish(cands, channel, publication=f"{channel}-{batch_id}",
+        store.publish(cands, channel, publication=f"{channel}-{stream_id:08x}-{batch_id}",
                       only_listed_users=True)
 
     writer = (_trigger(stream, lengths).select("sn", "item_id").writeStream
@@ -89,7 +96,7 @@ def online_recall_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     similar = materialize(spark, R.keyword_neighbours(items), f"{root}/similar")
     lengths = materialize(spark, catalogue_lengths(items), f"{root}/lengths")
     store = R.RecallStore(spark, f"{root}/store")
-    q = start_online_recall(table_stream(spark, base_dir, "watch_stream"), lengths, similar,
+    q = start_online_recall(table_stream(spark, base_dir, "watch_stream", f"{root}/topic"), lengths, similar,
                             store, f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     return store.history().select("sn", "item_id")
@@ -100,7 +107,7 @@ def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "hot_items_stream")
     lengths = materialize(spark, catalogue_lengths(read_table(spark, base_dir, "item_info")),
                           f"{root}/lengths")
-    q = start_hot_items(table_stream(spark, base_dir, "watch_stream"), lengths,
+    q = start_hot_items(table_stream(spark, base_dir, "watch_stream", f"{root}/topic"), lengths,
                         f"{root}/counts", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
     return hot_counts(spark, f"{root}/counts")

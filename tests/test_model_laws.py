@@ -255,7 +255,7 @@ def test_word_and_document_vectors(spark, small_dir, tmp_path):
     for r in tokens.collect()[:30]:
         known = [vectors[w] for w in r.words if w in vectors]
         if not known:
-            assert r.item_id not in docs
+            assert np.allclose(docs[r.item_id], np.zeros(16))
             continue
         assert np.allclose(docs[r.item_id], np.sum(known, axis=0) / len(r.words))
 
