@@ -75,8 +75,9 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         ranks = contrib.select(F.col("dst").alias("node"),
                                ((1 - damping) + damping * F.col("s")).alias("rank"))
-        if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
+        if i + 1 == rounds or checkpoint_every and (i + 1) % checkpoint_every == 0:
             ranks = checkpoint(ranks)
+    share.unpersist()
     return ranks
 
 

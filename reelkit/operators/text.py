@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,18 +24,12 @@ COOCCURRENCE_WINDOW = 4
 DAMPING = 0.85
 TOLERANCE = 0.001
 MAX_ROUNDS = 200
-# Bound on a word list shipped to every task as a hash set (stop words, dictionary).
-MAX_SHIPPED_WORDS = 200_000
 
 
-def lexicon_words(lexicon: DataFrame, kind: str,
-                  max_words: int = MAX_SHIPPED_WORDS) -> list[str]:
-    """The words of one lexicon kind, checked against ``max_words`` before shipping."""
-    rows = (lexicon.filter(F.col("kind") == kind).select("word").distinct()
-            .limit(max_words + 1).collect())
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon kind {kind!r} has more than {max_words} words")
-    return sorted(r[0] for r in rows)
+def lexicon_words(lexicon: DataFrame, kind: str) -> DataFrame:
+    """(word): the distinct words of one lexicon kind."""
+    return lexicon.filter((F.col("kind") == kind) & F.col("word").isNotNull()) \
+        .select("word").distinct()
 
 
 def item_text(items: DataFrame) -> DataFrame:
@@ -45,17 +39,18 @@ def item_text(items: DataFrame) -> DataFrame:
         F.concat_ws(" ", "description", "title", "name").alias("text"))
 
 
-def remove_words(words: Column, drop: list[str]) -> Column:
-    """``words`` without the entries in ``drop``; order and repeats of the rest are kept."""
-    if not drop:
-        return words
-    return F.filter(words, lambda w: ~w.isin(drop))
+def item_tokens(items: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """(item_id, words): ordered lower-case letter-or-digit runs without stop words.
 
-
-def item_tokens(items: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(item_id, words): ordered lower-case letter-or-digit runs without stop words."""
-    return item_text(items).select(
-        "item_id", remove_words(word_runs(F.col("text")), stop_words).alias("words"))
+    The words of an item stay in its partition, so regrouping them needs no further shuffle
+    while the stop words are few enough for Spark to broadcast them.
+    """
+    words = item_text(items).select(
+        "item_id", F.posexplode_outer(word_runs(F.col("text"))).alias("pos", "word"))
+    kept = F.when(F.col("_stop").isNull() & F.col("word").isNotNull(), F.struct("pos", "word"))
+    return (words.join(stop_words.select("word", F.lit(True).alias("_stop")), "word", "left")
+            .groupBy("item_id").agg(F.array_sort(F.collect_list(kept)).alias("_words"))
+            .select("item_id", F.col("_words.word").alias("words")))
 
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:
@@ -232,40 +227,47 @@ def item_profile(keywords: DataFrame, items: DataFrame) -> DataFrame:
         "language", "quality", "is_3d")
 
 
-def segment_longest(text: str, words: frozenset, max_len: int) -> list[str]:
-    """Leftmost-longest dictionary segmentation; characters that start no word are skipped."""
-    out, i, n = [], 0, len(text)
-    while i < n:
-        for size in range(min(max_len, n - i), 0, -1):
-            piece = text[i:i + size]
-            if piece in words:
-                out.append(piece)
-                i += size
-                break
-        else:
-            i += 1
+def leftmost_longest(starts: list[int], words: list[str]) -> list[str]:
+    """Words that don't overlap, given where each begins: the leftmost first, the longest of those
+    that begin together."""
+    out, end = [], 0
+    for start, word in sorted(zip(starts, words), key=lambda found: (found[0], -len(found[1]))):
+        if start >= end:
+            out.append(word)
+            end = start + len(word)
     return out
 
 
-def segment_unspaced(spark: SparkSession, texts: DataFrame, dictionary: list[str]) -> DataFrame:
+def segment_unspaced(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(item_id, pos, word): dictionary words of each text by leftmost-longest match.
 
-    The scan is sequential within a text, so it runs per row in a pandas function; the
-    size-checked dictionary travels once per executor as a broadcast hash set.
+    Every piece of a text that is as long as some dictionary word is looked up by a join, so the
+    dictionary may have any size.  Only the choice among a text's own words runs in Python.
     """
-    shipped = spark.sparkContext.broadcast(frozenset(dictionary))
-    max_len = max((len(w) for w in dictionary), default=0)
-
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment(col: pd.Series) -> pd.Series:
-        words = shipped.value
-        return pd.Series([segment_longest(t, words, max_len) for t in col])
-
-    return (texts.select("item_id", F.posexplode(segment("text")).alias("pos", "word"))
+    def choose(starts: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([leftmost_longest(s, w) for s, w in zip(starts, words)])
+
+    words = dictionary.filter("word <> ''")
+    lengths = words.agg(F.collect_set(F.length("word")).alias("_lengths"))
+
+    def pieces(chars: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(chars)), lambda start: F.transform(
+            F.filter("_lengths", lambda length: start + length <= F.size(chars) + 1),
+            lambda length: F.struct((start - 1).alias("start"), F.array_join(
+                F.slice(chars, start, length), "").alias("word")))))
+
+    # the characters are bound to a lambda's name, so a text is split once and not for each piece
+    cut = F.flatten(F.transform(F.array(F.split("text", "")), pieces))
+    found = (with_row(texts.filter("text <> ''"), lengths)
+             .select("item_id", F.explode(cut).alias("_p"))
+             .select("item_id", "_p.*").join(words, "word")
+             .groupBy("item_id").agg(F.collect_list(F.struct("start", "word")).alias("_found")))
+    return (found.select("item_id", F.posexplode(choose("_found.start", "_found.word"))
+                         .alias("pos", "word"))
             .select("item_id", F.col("pos").cast("int").alias("pos"), "word"))
 
 
-
 # DuckDB statements stating the same results over the raw tables.
 CATALOGUE_ROWS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -117,4 +117,4 @@ def cjk_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = items.filter((F.col("language") == "zh") & F.col("description").isNotNull()) \
         .select(F.col("id").alias("item_id"), F.col("description").alias("text"))
     dictionary = X.lexicon_words(read_table(spark, base_dir, "lexicon"), "dict")
-    return X.segment_unspaced(spark, texts, dictionary)
+    return X.segment_unspaced(texts, dictionary)

@@ -6,7 +6,9 @@ its fixed schema so that a drifting file fails loudly instead of silently changi
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ITEM_INFO_SCHEMA = T.StructType([
@@ -65,3 +67,16 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a durable table."""
     write_parquet(df, path)
     return spark.read.parquet(path)
+
+
+def store_vectors(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with a sparse vector (size, indices, values) to ``path`` and read them back with
+    the vector as ``features``, ready for Spark ML.
+
+    Parquet keeps an ML vector as a struct of these fields, so no conversion is needed.
+    """
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")
+    packed = rows.withColumn("features", vector).drop("size", "indices", "values")
+    fields = [f for f in packed.schema.fields if f.name != "features"]
+    return spark.read.schema(T.StructType([*fields, T.StructField("features", VectorUDT())])) \
+        .parquet(write_parquet(packed, path))

@@ -194,14 +194,25 @@ def test_word_textrank_nodes(spark, small_dir):
 
 def test_ctr_vectors_match_pipeline(spark, small_dir):
     from pyspark.ml import Pipeline
-    from reelkit.plans.features import (ctr_feature_pipeline, ctr_training_rows, keyword_index,
-                                        sparse_ctr_vectors, _model_vocabulary)
+    from pyspark.ml.feature import (CountVectorizerModel, Interaction, OneHotEncoder,
+                                    VectorAssembler)
+    from reelkit.plans.features import ctr_training_rows, keyword_index, sparse_ctr_vectors
     rows = ctr_training_rows(spark, small_dir).cache()
     sparse = {(r.sn, r.item_id, r.duration): (r.size, r.indices, r.values)
               for r in sparse_ctr_vectors(rows).collect()}
-    widths = rows.select("province_size", "city_size").first()
-    words = _model_vocabulary(keyword_index(read_table(spark, small_dir, "item_info")), "value")
-    stages = ctr_feature_pipeline(spark, words, widths[0], widths[1])
+    provinces, cities = rows.select("province_size", "city_size").first()
+    words = [r.value for r in keyword_index(read_table(spark, small_dir, "item_info"))
+             .orderBy("idx").collect()]
+    widest = spark.createDataFrame([(provinces - 1.0, cities - 1.0)],
+                                   "province_index double, city_index double")
+    stages = [
+        CountVectorizerModel.from_vocabulary(words, inputCol="keywords", outputCol="item_vec",
+                                             binary=True),
+        OneHotEncoder(inputCols=["province_index", "city_index"], dropLast=False,
+                      outputCols=["province_vec", "city_vec"]).fit(widest),
+        Interaction(inputCols=["score", "item_vec"], outputCol="interest_vec"),
+        VectorAssembler(inputCols=["item_vec", "province_vec", "city_vec", "interest_vec"],
+                        outputCol="features")]
     train = rows.withColumn("province_index", F.col("province_index").cast("double")) \
         .withColumn("city_index", F.col("city_index").cast("double"))
     model = Pipeline(stages=stages).fit(train)
@@ -233,7 +244,9 @@ def test_sparse_similar_pairs_are_exact(spark):
     assert len(pairs) == len(got) and pairs <= exact
     for r in got:
         assert r.distance == pytest.approx(np.linalg.norm(vec[r.item_id] - vec[r.similar_id]))
-    assert len(pairs) >= 0.8 * len(exact)
+    assert pairs == exact
+    split = sparse_similar_pairs(df, 1.0, block_items=7).collect()
+    assert {(r.item_id, r.similar_id) for r in split} == exact and len(split) == len(exact)
 
 
 def test_word_and_document_vectors(spark, small_dir, tmp_path):
@@ -276,24 +289,25 @@ def test_als_offers_k_distinct_items(spark, small_dir):
 
 
 def test_app_download_sign_rule_and_reload(spark, small_dir, tmp_path):
-    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import LogisticRegressionModel
     from reelkit.operators import features as FE
-    from reelkit.plans.features import _model_vocabulary, fit_app_download
+    from reelkit.plans.features import app_download_vectors, fit_app_download
     parsed = FE.parse_named_features(read_table(spark, small_dir, "feature_samples")) \
-        .filter("accepted").select("label", "names").cache()
-    names = _model_vocabulary(FE.name_vocabulary(parsed), "name")
-    model = fit_app_download(parsed, names)
-    lr = model.stages[-1]
-    weight = dict(zip(names, lr.coefficients.toArray()))
+        .filter("accepted").cache()
+    vocab = FE.name_vocabulary(parsed).cache()
+    vectors = app_download_vectors(spark, parsed, vocab, str(tmp_path / "v"))
+    model = fit_app_download(vectors)
+    weight = {r.name: model.coefficients[r.idx] for r in vocab.collect()}
+    assert len(weight) == len(model.coefficients)
     rows = parsed.collect()
-    right = sum((lr.intercept + sum(weight[n] for n in set(r.names)) > 0) == (r.label == 1)
+    right = sum((model.intercept + sum(weight[n] for n in set(r.names)) > 0) == (r.label == 1)
                 for r in rows)
     ones = sum(r.label for r in rows)
     assert right >= max(ones, len(rows) - ones)
     model.write().overwrite().save(str(tmp_path / "m"))
-    again = PipelineModel.load(str(tmp_path / "m"))
-    a = [r.prediction for r in model.transform(parsed).collect()]
-    b = [r.prediction for r in again.transform(parsed).collect()]
+    again = LogisticRegressionModel.load(str(tmp_path / "m"))
+    a = [r.prediction for r in model.transform(vectors).collect()]
+    b = [r.prediction for r in again.transform(vectors).collect()]
     assert a == b
 
 

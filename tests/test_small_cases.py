@@ -73,10 +73,13 @@ def test_strict_time(spark):
     assert got[3].isoformat() == "2026-03-05T10:00:00"
 
 
-def test_segmentation_leftmost_longest():
-    words = frozenset(["数据", "数据分析", "分析", "引擎"])
-    assert text.segment_longest("数据分析引擎", words, 4) == ["数据分析", "引擎"]
-    assert text.segment_longest("x数据y", words, 4) == ["数据"]
+def test_segmentation_leftmost_longest(spark):
+    words = spark.createDataFrame([("数据",), ("数据分析",), ("分析",), ("引擎",)], "word string")
+    texts = spark.createDataFrame([(1, "数据分析引擎"), (2, "x数据y"), (3, ""), (4, None),
+                                   (5, "数据数据")], "item_id long, text string")
+    got = sorted(tuple(r) for r in text.segment_unspaced(texts, words).collect())
+    assert got == [(1, 0, "数据分析"), (1, 1, "引擎"), (2, 0, "数据"), (5, 0, "数据"), (5, 1, "数据")]
+    assert text.segment_unspaced(texts, words.limit(0)).count() == 0
 
 
 def test_idf(spark):
@@ -175,14 +178,13 @@ def test_scalers(spark):
     assert m[1] == (0.0, 0.5)
 
 
-def test_pagerank_small_graph(spark):
-    edges = spark.createDataFrame([("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"),
-                                   ("C", "B"), ("C", "D"), ("D", "C")], "src string, dst string")
-    got = {r.node: r.rank for r in graph.pagerank(edges).collect()}
-    assert got["A"] == pytest.approx(0.985024, abs=1e-5)
-    assert got["B"] == pytest.approx(0.985024, abs=1e-5)
-    assert got["C"] == pytest.approx(1.462103, abs=1e-5)
-    assert got["D"] == pytest.approx(0.567848, abs=1e-5)
+def test_pagerank_repeated_edge_and_dead_end(spark):
+    edges = spark.createDataFrame([("x", "y"), ("x", "y"), ("x", "z"), ("y", "x"), ("y", "z")],
+                                  "src string, dst string")
+    # x gives two thirds to y and a third to z; y halves to x and z; z has no way out
+    got = {r.node: r.rank for r in graph.pagerank(edges, rounds=2).collect()}
+    assert got == pytest.approx({"x": 0.15 + 0.425 * 0.43 / 0.6, "y": 0.15 + 0.575 * 1.7 / 3,
+                                 "z": 0.6175})
 
 
 def test_threshold_and_auc(spark):
@@ -321,3 +323,30 @@ def test_jobs_read_times_as_utc(spark, small_dir):
         assert row.hour == int(row.time[11:13])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_far_queries_find_their_neighbours(spark):
+    import numpy as np
+    from reelkit.operators.neighbors import nearest_neighbours
+    rng = np.random.default_rng(11)
+    rows = [(i, *map(float, p)) for i, p in enumerate(rng.normal(size=(400, 3)) * [9, 5, 1])]
+    asked = [(1000, 1e6, -1e6, 0.0), (1001, -500.0, 0.0, 0.0), (1002, 0.0, 90.0, 3.0)] + [
+        (2000 + i, *map(float, p)) for i, p in enumerate(rng.normal(size=(40, 3)) * [9, 5, 1])]
+    schema = "id long, x double, y double, z double"
+    found = nearest_neighbours(spark.createDataFrame(rows, schema),
+                               spark.createDataFrame(asked, schema), "id", ["x", "y", "z"], 3, 5)
+    got = {}
+    for r in found.orderBy("rank").collect():
+        got.setdefault(r.q_id, []).append(r.n_id)
+    points = np.array([r[1:] for r in rows])
+    for q in asked:
+        apart = np.sqrt(((points - q[1:]) ** 2).sum(1))
+        assert got[q[0]] == np.lexsort((np.arange(len(rows)), apart))[:3].tolist()
+
+
+def test_vectors_of_many_lengths(spark):
+    from reelkit.operators.neighbors import similar_pairs
+    rows = [(2 * n + i, [1.0] * n) for n in range(1, 80) for i in (0, 1)]
+    found = similar_pairs(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 0.5)
+    assert {tuple(r) for r in found.collect()} == {
+        (2 * n + i, 2 * n + 1 - i, 0.0) for n in range(1, 80) for i in (0, 1)}
