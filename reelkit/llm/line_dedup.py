@@ -3,7 +3,8 @@
 Texts are cut into lines, each line is hashed without regard to case and white space, and the hashes
 are grouped over all documents.  The first occurrence of a line, by document and place, stays.
 Later ones are removed where they make up a passage of some length: short lines such as headings
-and licence notes repeat for good reason and stay.
+and licence notes repeat for good reason and stay.  The few lines that a large share of all lines
+repeat are settled where they are read, so they don't meet in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from reelkit.sources.tables import read_table
 
 #: Words from which a repeated passage is removed.
 PASSAGE_WORDS = 50
+#: A line that makes up more than one in so many is joined by broadcast; fewer than this many can be.
+FREQUENT = 1024
 
 
 def text_lines(text: str | None) -> list[dict]:
@@ -46,12 +49,18 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     units = stored(docs.filter(F.col("doc_id").isNotNull())
                    .select("doc_id", F.explode(lines("text")).alias("_l"))
                    .select("doc_id", "_l.*"), "text_lines")
-    first = (units.groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("_n"))
-             .filter("_n > 1").select("digest", F.col("first.doc_id").alias("kept_doc_id"),
-                                      F.col("first.line").alias("kept_line")))
-    later = units.join(first, "digest").filter(
-        "doc_id <> kept_doc_id OR line <> kept_line").drop("digest", "kept_line").distinct()
+    first = stored(units.groupBy("digest")
+                   .agg(F.min(F.struct("doc_id", "line")).alias("first"),
+                        F.count(F.lit(1)).alias("_n"))
+                   .filter("_n > 1").select("digest", F.col("first.doc_id").alias("kept_doc_id"),
+                                            F.col("first.line").alias("kept_line"), "_n"),
+                   "repeated_lines")
+    often = F.col("_n") * FREQUENT > units.count()
+    common = F.broadcast(first.filter(often).drop("_n"))
+    repeats = units.join(common, "digest").unionByName(
+        units.join(common, "digest", "left_anti").join(first.filter(~often).drop("_n"), "digest"))
+    later = repeats.filter("doc_id <> kept_doc_id OR line <> kept_line") \
+        .drop("digest", "kept_line").distinct()
     place = Window.partitionBy("doc_id", "kept_doc_id").orderBy("line")
     passage = Window.partitionBy("doc_id", "kept_doc_id", "_run")
     return (later.withColumn("_run", F.col("line") - F.row_number().over(place))
