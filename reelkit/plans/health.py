@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, StandardScaler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ SCORE_WEIGHTS = {"age": 0.06, "bmi": 0.12, "glucose": 0.5, "cholesterol": 0.2,
                  "activity": -0.08}
 SCORE_INTERCEPT = -9.5
 SPLIT_SEED = 11
+#: Measures with so many different values at most are categories to a tree that knows categories.
+MAX_CATEGORIES = 4
 REGRESSORS = ["age", "bmi", "glucose", "cholesterol", "activity"]
 
 
@@ -204,9 +206,10 @@ def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gini tree of depth 5; its printed rules are saved beside the model."""
+    """Gini tree of depth 5; its rules are printed, and saved beside the model."""
     rows = _complete(spark, base_dir)
     model = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32).fit(rows)
+    print(model.toDebugString)
     root = run_folder(spark, "decision_tree")
     model.write().overwrite().save(f"{root}/model")
     spark.createDataFrame([(model.toDebugString,)], "rules string").write.mode(
@@ -214,6 +217,24 @@ def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(rows).select("record_id", "prediction")
 
 
+def fit_with_categories(rows: DataFrame, classifier: DecisionTreeClassifier | RandomForestClassifier,
+                        max_categories: int = MAX_CATEGORIES) -> PipelineModel:
+    """Fit a tree or forest that splits features of few values by sets of them, not by order.
+
+    A value that training hasn't seen becomes a category of its own.
+    """
+    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories,
+                            handleInvalid="keep")
+    return Pipeline(stages=[indexer, classifier.setFeaturesCol("indexed")]).fit(rows)
+
+
+def categorical_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entropy tree of depth 3 that takes measures with few values as categories; predictions."""
+    rows = _complete(spark, base_dir)
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=3, maxBins=32)
+    return fit_with_categories(rows, tree).transform(rows).select("record_id", "prediction")
+
+
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entropy forest of three depth-5 trees using every feature at each split; predictions."""
     rows = _complete(spark, base_dir)

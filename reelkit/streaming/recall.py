@@ -89,13 +89,16 @@ def hot_counts(spark: SparkSession, out: str) -> DataFrame:
             .select("item_id", "n"))
 
 
-def online_recall_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the watch topic through streaming recall; returns every offered (sn, item_id)."""
+def online_recall_stream(spark: SparkSession, base_dir: str, store_path: str | None = None
+                         ) -> DataFrame:
+    """Replay the watch topic through streaming recall; returns every offered (sn, item_id).
+
+    Offers go to the store at ``store_path``, or a fresh one; what it holds isn't offered again."""
     root = run_folder(spark, "online_recall_stream")
     items = read_table(spark, base_dir, "item_info")
     similar = materialize(spark, R.keyword_neighbours(items), f"{root}/similar")
     lengths = materialize(spark, catalogue_lengths(items), f"{root}/lengths")
-    store = R.RecallStore(spark, f"{root}/store")
+    store = R.RecallStore(spark, store_path or f"{root}/store")
     q = start_online_recall(table_stream(spark, base_dir, "watch_stream", f"{root}/topic"), lengths, similar,
                             store, f"{root}/checkpoint", available_now=True)
     q.awaitTermination()

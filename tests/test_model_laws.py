@@ -48,6 +48,21 @@ def test_tree_and_forest_beat_majority(spark, small_dir):
     assert accuracy_of(forest, rows) >= majority_share(rows)
 
 
+def test_trees_split_categories_by_sets(spark, small_dir):
+    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+    rows = complete(spark, small_dir)
+    assert accuracy_of(health.categorical_tree(spark, small_dir), rows) >= majority_share(rows)
+    # the middle one of three values differs: one split by sets, two by order
+    made = spark.createDataFrame([(float(i % 3), float(i % 3 == 1)) for i in range(60)],
+                                 "x double, label double") \
+        .withColumn("features", array_to_vector(F.array("x")))
+    for kind in (DecisionTreeClassifier(maxDepth=1), RandomForestClassifier(
+            maxDepth=1, numTrees=3, seed=1, featureSubsetStrategy="all")):
+        found = health.fit_with_categories(made, kind).transform(made)
+        assert found.filter("prediction <> label").count() == 0
+
+
 def test_svc_laws(spark, small_dir):
     rows = complete(spark, small_dir)
     out = health.linear_svc(spark, small_dir)

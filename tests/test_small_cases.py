@@ -350,3 +350,11 @@ def test_vectors_of_many_lengths(spark):
     found = similar_pairs(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 0.5)
     assert {tuple(r) for r in found.collect()} == {
         (2 * n + i, 2 * n + 1 - i, 0.0) for n in range(1, 80) for i in (0, 1)}
+
+
+def test_rerun_on_a_lasting_store_offers_nothing_new(spark, small_dir, tmp_path):
+    from reelkit.plans.recommend import content_recall_job
+    store = str(tmp_path / "store")
+    first = content_recall_job(spark, small_dir, store).count()
+    assert first and content_recall_job(spark, small_dir, store).count() == first
+    assert recall.RecallStore(spark, store).lists().select("publication").distinct().count() == 1
