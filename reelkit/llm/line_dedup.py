@@ -19,6 +19,8 @@ from reelkit.sources.tables import read_table
 
 #: Words from which a repeated passage is removed.
 PASSAGE_WORDS = 50
+#: Words that a heading has at most.
+HEADING_WORDS = 10
 #: A line that makes up more than one in so many is joined by broadcast; fewer than this many can be.
 FREQUENT = 1024
 
@@ -39,8 +41,9 @@ def text_lines(text: str | None) -> list[dict]:
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, line, begin, finish, words, kept_doc_id) of each line to remove.
 
-    Neighbouring lines form a passage if the same earlier document, or an earlier place of their
-    own, holds the first occurrence of all of them.
+    Neighbouring lines form a passage if each of them occurs earlier, in whichever document.
+    A heading that another document held before the passage below it stays, as it would alone, if
+    that passage is long enough without it.
     """
     @F.pandas_udf("array<struct<line: int, begin: bigint, finish: bigint, words: int, digest: binary>>")
     def lines(texts: pd.Series) -> pd.Series:
@@ -61,11 +64,18 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         units.join(common, "digest", "left_anti").join(first.filter(~often).drop("_n"), "digest"))
     later = repeats.filter("doc_id <> kept_doc_id OR line <> kept_line") \
         .drop("digest", "kept_line").distinct()
-    place = Window.partitionBy("doc_id", "kept_doc_id").orderBy("line")
-    passage = Window.partitionBy("doc_id", "kept_doc_id", "_run")
-    return (later.withColumn("_run", F.col("line") - F.row_number().over(place))
+    place = Window.partitionBy("doc_id").orderBy("line")
+    passage = Window.partitionBy("doc_id", "_run")
+    in_order = passage.orderBy("line")
+    heading = ((F.col("_place") == 1) & (F.col("words") <= HEADING_WORDS)
+               & (F.col("_below") != F.col("kept_doc_id"))
+               & (F.col("_words") - F.col("words") >= passage_words))
+    return (later.withColumn("_run", F.col("line") - F.dense_rank().over(place))
             .withColumn("_words", F.sum("words").over(passage))
-            .filter(F.col("_words") >= passage_words).drop("_run", "_words"))
+            .withColumn("_place", F.row_number().over(in_order))
+            .withColumn("_below", F.lead("kept_doc_id").over(in_order))
+            .filter((F.col("_words") >= passage_words) & ~F.coalesce(heading, F.lit(False)))
+            .drop("_run", "_words", "_place", "_below"))
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -157,6 +157,15 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
     assert found[4] == (None, []) and found[5] == ("", [])
 
 
+def test_passage_whose_lines_first_occur_in_different_documents(spark):
+    lines = [f"{name} " * 20 for name in ("one", "two", "three")]
+    rows = [(0, lines[1], "s"), (1, "\n".join(lines), "s"), (2, "\n".join([*lines, "new"]), "s")]
+    found = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
+    assert found[1].text == rows[1][1]
+    assert found[2].text == "new"
+    assert [s.kept_doc_id for s in found[2].removed] == [1, 0, 1]
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
