@@ -26,13 +26,17 @@ FREQUENT = 1024
 
 
 def text_lines(text: str | None) -> list[dict]:
-    """Place, length in words and hash of each line that has a word; ends are exclusive."""
+    """Number, place, length in words and hash of each line that has a word; ends are exclusive.
+
+    ``line`` counts all lines, ``place`` only those with words, so that blank lines between
+    paragraphs don't part them.
+    """
     lines, start = [], 0
     for number, line in enumerate((text or "").split("\n")):
         words = line.lower().split()
         if words:
-            lines.append({"line": number, "begin": start, "finish": start + len(line),
-                          "words": len(words),
+            lines.append({"line": number, "place": len(lines), "begin": start,
+                          "finish": start + len(line), "words": len(words),
                           "digest": xxhash.xxh3_128_digest(" ".join(words))})
         start += len(line) + 1
     return lines
@@ -45,7 +49,8 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     A heading that another document held before the passage below it stays, as it would alone, if
     that passage is long enough without it.
     """
-    @F.pandas_udf("array<struct<line: int, begin: bigint, finish: bigint, words: int, digest: binary>>")
+    @F.pandas_udf("array<struct<line: int, place: int, begin: bigint, finish: bigint, words: int, "
+                  "digest: binary>>")
     def lines(texts: pd.Series) -> pd.Series:
         return pd.Series([text_lines(t) for t in texts])
 
@@ -64,18 +69,18 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         units.join(common, "digest", "left_anti").join(first.filter(~often).drop("_n"), "digest"))
     later = repeats.filter("doc_id <> kept_doc_id OR line <> kept_line") \
         .drop("digest", "kept_line").distinct()
-    place = Window.partitionBy("doc_id").orderBy("line")
+    place = Window.partitionBy("doc_id").orderBy("place")
     passage = Window.partitionBy("doc_id", "_run")
     in_order = passage.orderBy("line")
-    heading = ((F.col("_place") == 1) & (F.col("words") <= HEADING_WORDS)
+    heading = ((F.col("_row") == 1) & (F.col("words") <= HEADING_WORDS)
                & (F.col("_below") != F.col("kept_doc_id"))
                & (F.col("_words") - F.col("words") >= passage_words))
-    return (later.withColumn("_run", F.col("line") - F.dense_rank().over(place))
+    return (later.withColumn("_run", F.col("place") - F.dense_rank().over(place))
             .withColumn("_words", F.sum("words").over(passage))
-            .withColumn("_place", F.row_number().over(in_order))
+            .withColumn("_row", F.row_number().over(in_order))
             .withColumn("_below", F.lead("kept_doc_id").over(in_order))
             .filter((F.col("_words") >= passage_words) & ~F.coalesce(heading, F.lit(False)))
-            .drop("_run", "_words", "_place", "_below"))
+            .drop("place", "_run", "_words", "_row", "_below"))
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -166,6 +166,14 @@ def test_passage_whose_lines_first_occur_in_different_documents(spark):
     assert [s.kept_doc_id for s in found[2].removed] == [1, 0, 1]
 
 
+def test_passage_of_paragraphs_between_blank_lines(spark):
+    text = "\n\n".join(f"{name} " * 20 for name in ("one", "two", "three"))
+    rows = [(0, text, "s"), (1, f"first\n\n{text}\n \nlast", "s")]
+    found = {r.doc_id: r for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
+    assert found[0].text == text
+    assert found[1].text.split() == ["first", "last"] and len(found[1].removed) == 3
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
