@@ -1,9 +1,9 @@
 """The main text of web pages, without what the site puts around it.
 
-Each page is parsed into elements.  Where a page marks its article, the text in it is the main text.
-Elsewhere the site's template has to be told from the text: every element subtree is hashed, Spark
-counts the hashes per host, and the subtrees that recur on many different pages of a host are
-deleted.  Menus, adverts, forms, comments and the like go by their tag or class in either case.
+Each page is parsed into elements.  Menus, adverts, forms, comments and the like go by their tag or
+class.  What else belongs to the site's template is told from the text by its recurrence: every
+element subtree is hashed, Spark counts the hashes per host, and the subtrees that recur on many
+different pages of a host are deleted, in articles as elsewhere.
 """
 
 from __future__ import annotations
@@ -68,11 +68,11 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 class ParsedPage:
-    """blocks: (text, in an article, numbers of the elements around it) in page order, without those
-    that a tag or class rules out; hashes: subtree hash by element number, outside articles."""
+    """blocks: (text, numbers of the elements around it) in page order, without those that a tag or
+    class rules out; hashes: subtree hash by element number."""
 
     def __init__(self, page: str):
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, tuple[int, ...]]] = []
         self.hashes: dict[int, int] = {}
         self._open = [_Element("", False, False, 0)]
         self._text: list[str] = []
@@ -81,19 +81,27 @@ class ParsedPage:
             self._close()
         self._end_block()
 
+    def subtrees(self) -> list[int]:
+        """Hashes of the elements that hold any block."""
+        return list({self.hashes[n] for _, around in self.blocks for n in around
+                     if n in self.hashes})
+
+    def version(self) -> int:
+        """Hash of the blocks' texts, the same for copies of a page."""
+        return xxhash.xxh64_intdigest("\0".join(text for text, _ in self.blocks)) - (1 << 63)
+
     def _end_block(self) -> None:
         if self._text:
             text = " ".join(html.unescape("".join(self._text)).split())
             self._text = []
             if text:
-                self.blocks.append((text, self._open[-1].article,
-                                    tuple(e.number for e in self._open)))
+                self.blocks.append((text, tuple(e.number for e in self._open)))
 
     def _close(self) -> None:
         if self._open[-1].tag not in _INLINE:
             self._end_block()
         done = self._open.pop()
-        if not done.article and done.tag not in _WRAPPERS:
+        if done.tag not in ("html", "body"):
             digest = xxhash.xxh64_intdigest("\0".join(done.parts))
             self.hashes[done.number] = digest - (1 << 63)
             self._open[-1].parts.append(f"{digest:x}")
@@ -148,11 +156,8 @@ class ParsedPage:
 def main_text(page: str | None, template: set[int] = frozenset()) -> str:
     """Blocks of the main text, each with single blanks, joined by empty lines."""
     parsed = ParsedPage(page or "")
-    blocks = [text for text, article, _ in parsed.blocks if article]
-    if not blocks:
-        deleted = {n for n, digest in parsed.hashes.items() if digest in template}
-        blocks = [text for text, _, around in parsed.blocks if deleted.isdisjoint(around)]
-    return "\n\n".join(blocks)
+    deleted = {n for n, digest in parsed.hashes.items() if digest in template}
+    return "\n\n".join(text for text, around in parsed.blocks if deleted.isdisjoint(around))
 
 
 def host(url: Column) -> Column:
@@ -161,20 +166,18 @@ def host(url: Column) -> Column:
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
-    """(page_id, host, version, unmarked, subtree): the subtree hashes outside articles.
+    """(page_id, host, version, subtree): the hashes of the subtrees that hold text.
 
-    ``version`` is the hash of the whole page, ``unmarked`` true if no article holds any text.
+    ``version`` is the hash of the page's texts.
     """
-    @F.pandas_udf("struct<unmarked: boolean, subtrees: array<bigint>>")
+    @F.pandas_udf("struct<version: bigint, subtrees: array<bigint>>")
     def subtrees(texts: pd.Series) -> pd.DataFrame:
         parsed = [ParsedPage(t or "") for t in texts]
-        return pd.DataFrame({"unmarked": [not any(a for _, a, _ in p.blocks) for p in parsed],
-                             "subtrees": [list(set(p.hashes.values())) for p in parsed]})
+        return pd.DataFrame({"version": [p.version() for p in parsed],
+                             "subtrees": [p.subtrees() for p in parsed]})
 
-    return (pages.select("page_id", host(F.col("url")).alias("host"),
-                         F.xxhash64("html").alias("version"), subtrees("html").alias("_s"))
-            .select("page_id", "host", "version", "_s.unmarked",
-                    F.explode("_s.subtrees").alias("subtree")))
+    return (pages.select("page_id", host(F.col("url")).alias("host"), subtrees("html").alias("_s"))
+            .select("page_id", "host", "_s.version", F.explode("_s.subtrees").alias("subtree")))
 
 
 def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
@@ -193,7 +196,7 @@ def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
     template = (versions.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= template_pages).join(sizes, "host")
                 .filter(F.col("_n") >= F.col("_pages") * template_share))
-    removed = (found.filter("unmarked").join(template, ["host", "subtree"])
+    removed = (found.join(template, ["host", "subtree"])
                .groupBy("page_id").agg(F.collect_set("subtree").alias("_template")))
 
     @F.pandas_udf("string")

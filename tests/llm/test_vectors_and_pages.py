@@ -53,3 +53,13 @@ def test_site_template_goes_where_no_article_is_marked(spark):
     assert found[100] == "Stored many times" and found[200] == found[201] == ""
     assert found[None] == "Welcome to this site\n\nRead more"
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_template_in_articles_goes_and_text_beside_articles_stays(spark):
+    block = "<div class='x1'><p>Read our house rules</p></div>"
+    rows = [(i, "http://a.example/", f"<article><p>Text {i}</p>{block}</article>") for i in range(8)]
+    rows += [(10, "http://b.example/", "<article>Teaser</article><div><p>The page's text</p></div>")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert [found[i] for i in range(8)] == [f"Text {i}" for i in range(8)]
+    assert found[10] == "Teaser\n\nThe page's text"
