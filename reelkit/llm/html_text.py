@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from reelkit.llm.tables import stored
 from reelkit.sources.tables import read_table
 
-#: Different pages of a host that hold a subtree, and their share of all, from which it is template.
+#: Different pages of a host that hold a subtree from which it is template, however large the host.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.1
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|"""
                     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
@@ -180,8 +179,7 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
             .select("page_id", "host", "_s.version", F.explode("_s.subtrees").alias("subtree")))
 
 
-def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
-                  template_share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text), one row per row of ``pages``.
 
     Copies of one page count once towards a host's template, so that a page isn't taken for
@@ -191,11 +189,8 @@ def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
     """
     found = stored(page_subtrees(pages), "page_subtrees")
     versions = found.select("host", "version", "subtree").distinct()
-    sizes = versions.select("host", "version").distinct().groupBy("host").agg(
-        F.count(F.lit(1)).alias("_pages"))
     template = (versions.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= template_pages).join(sizes, "host")
-                .filter(F.col("_n") >= F.col("_pages") * template_share))
+                .filter(F.col("_n") >= template_pages))
     removed = (found.join(template, ["host", "subtree"])
                .groupBy("page_id").agg(F.collect_set("subtree").alias("_template")))
 

@@ -63,3 +63,10 @@ def test_template_in_articles_goes_and_text_beside_articles_stays(spark):
     found = {r.page_id: r.text for r in extract_pages(pages).collect()}
     assert [found[i] for i in range(8)] == [f"Text {i}" for i in range(8)]
     assert found[10] == "Teaser\n\nThe page's text"
+
+
+def test_template_of_a_part_of_a_large_site(spark):
+    menu = "<div><p>Other articles of this section</p></div>"
+    rows = [(i, "http://a.example/", f"<p>Text {i}</p>{menu if i < 5 else ''}") for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert all(r.text == f"Text {r.page_id}" for r in extract_pages(pages).collect())
