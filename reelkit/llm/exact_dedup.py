@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.tables import SPACE, stored
+from reelkit.llm.tables import SPACE, numbered_rows, row_key, stored
 from reelkit.sources.tables import read_table
 
 #: Digests that the Misra-Gries summary follows; also the largest number that is broadcast.
@@ -73,9 +73,13 @@ def exact_copies(docs: DataFrame, tracked: int = TRACKED) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a smaller ``doc_id`` holds; same columns."""
-    copies = exact_copies(docs).filter(~F.col("kept") & F.col("doc_id").isNotNull())
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each text, the one with the smallest ``doc_id``; same columns.
+
+    Rows are judged each for itself, also where they repeat a ``doc_id`` or lack one.
+    """
+    rows = numbered_rows(docs, "exact_dedup_rows")
+    copies = exact_copies(rows.select(row_key().alias("doc_id"), "text")).filter("NOT kept")
+    return rows.join(copies.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

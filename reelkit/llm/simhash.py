@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.components import connected_components
-from reelkit.llm.tables import stored
+from reelkit.llm.tables import numbered_rows, row_key, stored
 from reelkit.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -142,10 +142,13 @@ def hex_fingerprint(fingerprint: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest
-    ``doc_id``; same columns.  Rows without a ``doc_id`` stay."""
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``;
+    same columns.  Rows are judged each for itself, also where they repeat a ``doc_id`` or lack one.
+    """
+    rows = numbered_rows(docs, "near_duplicate_rows")
+    dropped = near_duplicates(rows.select(row_key().alias("doc_id"), "text")).filter(
+        "doc_id <> component_id")
+    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

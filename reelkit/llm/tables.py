@@ -19,6 +19,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return materialize(df.sparkSession, df, run_folder(df.sparkSession, job))
 
 
+def numbered_rows(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` stored with a number of its own for each row, ``_row``."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
+def row_key() -> Column:
+    """Unique key of a numbered row: by ``doc_id``, rows without one last, then by number."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+
+
 def running_total(df: DataFrame, keys: list[str], chunk: str, order: list[str],
                   value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows with the same ``keys``.

@@ -51,6 +51,15 @@ def test_exact_copies(spark, docs):
     assert {norm(r.text) for r in kept.collect()} == set(groups)
 
 
+def test_repeated_rows_and_ids_keep_one_row_of_each_text(spark):
+    copied, unique, twice = "alpha beta gamma delta", "one two three four five", "red green blue"
+    docs = table(spark, [(1, copied, "s"), (2, copied, "s"), (2, unique, "s"), (3, twice, "s"),
+                         (3, twice, "s"), (None, copied, "s")])
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_duplicates):
+        assert sorted((r.doc_id, r.text) for r in drop(docs).collect()) == [
+            (1, copied), (2, unique), (3, twice)]
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     rng = random.Random(1)
     codes = [rng.getrandbits(64) for _ in range(60)]
