@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.tables import stored
+from reelkit.llm.tables import bound, stored, totals_before
 from reelkit.sources.tables import read_table
 
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -35,6 +35,8 @@ PROPOSALS = {
     "number": r"\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
 KINDS = [*PATTERNS, *PROPOSALS]
+#: What every match of a kind holds, for patterns that are slow to find nothing.
+HINTS = {"email": "@", "address": r"@|[(\[]at[)\]]"}
 #: Characters before a proposal in which a word such as "phone" is looked for.
 CONTEXT = 24
 CUE = r"(?i)\b(?:phone|tel|call|fax|mobile|e?-?mail|contact|card|visa|account|address|ip)\b\W*\w*\W*\z"
@@ -53,25 +55,24 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
     Places count characters and ``finish`` is exclusive.  ``before`` and ``after`` are the characters
     around the match, as far as the matches beside it.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    parts = F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("before"),
-                         F.slice(between, 2, F.size(found)).alias("after"))
+    def placed(values: Column, between: Column) -> Column:
+        """Matches with their places, from their values and the texts between them."""
+        before, after = F.slice(between, 1, F.size(values)), F.slice(between, 2, F.size(values))
+        starts = totals_before(F.zip_with(values, before, lambda v, b: F.length(v) + F.length(b)))
+        parts = F.arrays_zip(values.alias("value"), before.alias("before"), after.alias("after"),
+                             starts.alias("at"))
+        return F.transform(parts, lambda part: bound(
+            part["at"] + F.length(part["before"]), lambda start: F.struct(
+                start.alias("start"), F.lit(kind).alias("kind"),
+                (start + F.length(part["value"])).alias("finish"), part["value"].alias("value"),
+                F.right(part["before"], F.lit(CONTEXT)).alias("before"),
+                F.left(part["after"], F.lit(1)).alias("after"))))
+
+    found = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                  lambda values: bound(F.split(text, pattern, -1), lambda between: placed(values, between)))
     empty = F.array().cast("array<struct<start: int, kind: int, finish: int, value: string, "
                            "before: string, after: string>>")
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        finish = start + F.length(part["value"])
-        match = F.struct(start.alias("start"), F.lit(kind).alias("kind"), finish.alias("finish"),
-                         part["value"].alias("value"),
-                         F.right(part["before"], F.lit(CONTEXT)).alias("before"),
-                         F.left(part["after"], F.lit(1)).alias("after"))
-        return F.struct(finish.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
-
-    all_found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), add,
-                            lambda state: state["found"])
-    return F.when(text.rlike(pattern), all_found).otherwise(empty)
+    return F.when(text.rlike(HINTS.get(KINDS[kind], pattern)), found).otherwise(empty)
 
 
 def digits(value: Column) -> Column:
@@ -155,21 +156,21 @@ def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFra
                        for kind, pattern in enumerate(PROPOSALS.values())])
     place = lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"),
                                m["finish"].alias("finish"))
-    found = stored(docs.select(
-        "doc_id", F.transform(F.filter(base, confirmed), place).alias("base"),
-        F.transform(loose, lambda m: F.struct(place(m).alias("span"), described(m).alias("code")))
-        .alias("proposals")), "personal_candidates")
-
     overlaps = lambda span, spans: F.exists(spans, lambda s: (s["start"] < span["finish"])
                                             & (span["start"] < s["finish"]))
-    proposals = found.select(
-        (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held_out"),
-        F.explode(F.transform("proposals", lambda p: F.struct(
-            p["code"].alias("code"), overlaps(p["span"], F.col("base")).alias("personal"))))
-        .alias("_p")).select("held_out", "_p.*")
+    found = docs.select(
+        "doc_id", F.transform(F.filter(base, confirmed), place).alias("base"),
+        F.transform(loose, lambda m: F.struct(place(m).alias("span"), described(m).alias("code")))
+        .alias("proposals"))
+    found = stored(found.withColumn("proposals", F.transform("proposals", lambda p: F.struct(
+        p["span"].alias("span"), p["code"].alias("code"),
+        overlaps(p["span"], F.col("base")).alias("personal")))), "personal_candidates")
+
+    proposals = found.select((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held_out"),
+                             F.explode("proposals").alias("_p")).select(
+                                 "held_out", "_p.code", "_p.personal")
     codes = F.array(*[F.lit(c) for c in personal_formats(proposals, precision)]).cast("array<int>")
-    chosen = F.filter("proposals", lambda p: F.array_contains(codes, p["code"])
-                      & ~overlaps(p["span"], F.col("base")))
+    chosen = F.filter("proposals", lambda p: ~p["personal"] & F.array_contains(codes, p["code"]))
     added = F.aggregate(
         F.array_sort(chosen["span"]), F.array().cast("array<struct<start: int, kind: int, finish: int>>"),
         lambda kept, s: F.when(overlaps(s, kept), kept).otherwise(F.concat(kept, F.array(s))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,31 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
 
 
+def totals_before(values: Column, block: int = 256) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Growing an array copies it, so only blocks of the array and the list of their sums are grown.
+    """
+    def grown(numbers: Column) -> Column:
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(numbers, start, lambda state, n: F.struct(
+            (state["total"] + n).alias("total"),
+            F.concat(state["before"], F.array(state["total"])).alias("before")),
+            lambda state: state["before"])
+
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda s, n: s + n)
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / block).cast("int")),
+                                   lambda i: F.slice(v, i * block + 1, F.lit(block)))
+    moved = lambda b: F.flatten(F.zip_with(b, grown(F.transform(b, total)), lambda numbers, offset:
+                                           F.transform(grown(numbers), lambda n: n + offset)))
+    return bound(values, lambda v: bound(blocks(v), moved))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def running_total(df: DataFrame, keys: list[str], chunk: str, order: list[str],
                   value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows with the same ``keys``.
