@@ -1,15 +1,21 @@
 """Removing passages that an earlier document already holds.
 
-Texts are cut into lines, each line is hashed without regard to case and white space, and the hashes
-are grouped over all documents.  The first occurrence of a line, by document and place, stays.
-Later ones are removed where they make up a passage of some length: short lines such as headings
-and licence notes repeat for good reason and stay.  The few lines that a large share of all lines
-repeat are settled where they are read, so they don't meet in one task.
+Texts are cut into short units, at the ends of lines and clauses, so that a passage is found wherever
+in a line it starts or ends.  Each unit is hashed without regard to case and white space, and the
+hashes are grouped over all documents.  The first occurrence of a unit, by document and place, stays.
+Later ones are removed where they make up a passage of some length: headings, licence notes and set
+phrases repeat for good reason and stay.  The few units that a large share of all units repeat are
+settled where they are read, so they don't meet in one task.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,100 +23,108 @@ from pyspark.sql import functions as F
 from reelkit.llm.tables import stored
 from reelkit.sources.tables import read_table
 
-#: Words from which a repeated passage is removed.
-PASSAGE_WORDS = 50
-#: Words that a heading has at most.
-HEADING_WORDS = 10
-#: A line that makes up more than one in so many is joined by broadcast; fewer than this many can be.
+#: Words from which a repeated passage is removed.  Its first and last unit may hold other words
+#: too and then don't count, so this finds passages of 50 words.
+PASSAGE_WORDS = 40
+#: Words that a unit has at least; a shorter clause takes in words of the next, which overlaps it.
+UNIT_WORDS = 8
+#: Last characters of a clause.
+CLAUSE_ENDS = frozenset(".!?,;:。！？，；：、")
+#: A unit that makes up more than one in so many is joined by broadcast; fewer than this many can be.
 FREQUENT = 1024
 
 
-def text_lines(text: str | None) -> list[dict]:
-    """Number, place, length in words and hash of each line that has a word; ends are exclusive.
+def text_units(text: str | None) -> list[tuple[int, int, int, int, bytes]]:
+    """First word, end word, begin, finish and hash of each unit of a text.
 
-    ``line`` counts all lines, ``place`` only those with words, so that blank lines between
-    paragraphs don't part them.
+    Words are numbered from 0 and ends are exclusive.  ``finish`` is where the next word begins.
     """
-    lines, start = [], 0
-    for number, line in enumerate((text or "").split("\n")):
-        words = line.lower().split()
-        if words:
-            lines.append({"line": number, "place": len(lines), "begin": start,
-                          "finish": start + len(line), "words": len(words),
-                          "digest": xxhash.xxh3_128_digest(" ".join(words))})
-        start += len(line) + 1
-    return lines
+    words = (text or "").lower().split()
+    if not words:
+        return []
+    begins = [m.start() for m in re.finditer(r"\S+", text)]
+    lines = np.searchsorted(begins, [m.start() for m in re.finditer("\n", text)])
+    firsts = sorted({0, *lines.tolist(), *[i + 1 for i, w in enumerate(words) if w[-1] in CLAUSE_ENDS]}
+                    - {len(words)})
+    begins.append(len(text))
+    units = []
+    for first, following in zip(firsts, [*firsts[1:], len(words)]):
+        end = min(max(first + UNIT_WORDS, following), len(words))
+        units.append((first, end, begins[first], begins[end],
+                      xxhash.xxh3_128_digest(" ".join(words[first:end]))))
+    return units
+
+
+def unit_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Lists of :func:`text_units` for batches of texts."""
+    for batch in batches:
+        units = [text_units(t.as_py()) for t in batch]
+        columns = list(zip(*[u for text in units for u in text])) or [()] * 5
+        structs = pa.StructArray.from_arrays(
+            [*[pa.array(c, pa.int32()) for c in columns[:4]], pa.array(columns[4], pa.binary())],
+            ["first", "end", "begin", "finish", "digest"])
+        ends = np.cumsum([0] + [len(text) for text in units]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(ends), structs)
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, line, begin, finish, words, kept_doc_id) of each line to remove.
+    """(doc_id, version, begin, finish, kept_doc_id) of each piece of text to remove.
 
-    Neighbouring lines form a passage if each of them occurs earlier, in whichever document.
-    A heading that another document held before the passage below it stays, as it would alone, if
-    that passage is long enough without it.
+    ``version`` is a hash of the text.  Units that touch or overlap form a passage if each of them
+    occurs earlier, in whichever document; each piece names the document that keeps its unit.
     """
-    @F.pandas_udf("array<struct<line: int, place: int, begin: bigint, finish: bigint, words: int, "
-                  "digest: binary>>")
-    def lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_lines(t) for t in texts])
-
+    kind = "array<struct<first: int, end: int, begin: int, finish: int, digest: binary>>"
     units = stored(docs.filter(F.col("doc_id").isNotNull())
-                   .select("doc_id", F.explode(lines("text")).alias("_l"))
-                   .select("doc_id", "_l.*"), "text_lines")
+                   .select("doc_id", F.xxhash64("text").alias("version"),
+                           F.explode(F.arrow_udf(unit_lists, kind)("text")).alias("_u"))
+                   .select("doc_id", "version", "_u.*"), "text_units")
     first = stored(units.groupBy("digest")
-                   .agg(F.min(F.struct("doc_id", "line")).alias("first"),
+                   .agg(F.min(F.struct("doc_id", "version", "first")).alias("kept"),
                         F.count(F.lit(1)).alias("_n"))
-                   .filter("_n > 1").select("digest", F.col("first.doc_id").alias("kept_doc_id"),
-                                            F.col("first.line").alias("kept_line"), "_n"),
-                   "repeated_lines")
+                   .filter("_n > 1"), "repeated_units")
     often = F.col("_n") * FREQUENT > units.count()
     common = F.broadcast(first.filter(often).drop("_n"))
     repeats = units.join(common, "digest").unionByName(
         units.join(common, "digest", "left_anti").join(first.filter(~often).drop("_n"), "digest"))
-    later = repeats.filter("doc_id <> kept_doc_id OR line <> kept_line") \
-        .drop("digest", "kept_line").distinct()
-    place = Window.partitionBy("doc_id").orderBy("place")
-    passage = Window.partitionBy("doc_id", "_run")
-    in_order = passage.orderBy("line")
-    heading = ((F.col("_row") == 1) & (F.col("words") <= HEADING_WORDS)
-               & (F.col("_below") != F.col("kept_doc_id"))
-               & (F.col("_words") - F.col("words") >= passage_words))
-    return (later.withColumn("_run", F.col("place") - F.dense_rank().over(place))
-            .withColumn("_words", F.sum("words").over(passage))
-            .withColumn("_row", F.row_number().over(in_order))
-            .withColumn("_below", F.lead("kept_doc_id").over(in_order))
-            .filter((F.col("_words") >= passage_words) & ~F.coalesce(heading, F.lit(False)))
-            .drop("place", "_run", "_words", "_row", "_below"))
+    later = repeats.filter(F.struct("doc_id", "version", "first") != F.col("kept")).select(
+        "doc_id", "version", "first", "end", "begin", "finish",
+        F.col("kept.doc_id").alias("kept_doc_id")).distinct()
+    text = Window.partitionBy("doc_id", "version").orderBy("first")
+    passage = Window.partitionBy("doc_id", "version", "_passage")
+    return (later.withColumn("_apart", (F.col("first") > F.lag("end").over(text)).cast("int"))
+            .withColumn("finish", F.least("finish", F.lead("begin").over(text)))
+            .withColumn("_passage", F.sum(F.coalesce("_apart", F.lit(0))).over(text))
+            .withColumn("_words", F.max("end").over(passage) - F.min("first").over(passage))
+            .filter(F.col("_words") >= passage_words)
+            .select("doc_id", "version", "begin", "finish", "kept_doc_id"))
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, text, removed), one row per row of ``docs``.
 
     ``text`` lacks the repeated passages; ``removed`` lists them in order as (begin, finish,
-    kept_doc_id), character offsets in the original text and the document that keeps the line.
+    kept_doc_id), character offsets in the original text and the document that keeps the piece.
     It is empty, and the text as it was, for documents that repeat nothing, for null and empty
-    texts and for rows without a ``doc_id``.  Rows with the same ``doc_id`` are one document.
-    Other columns are ignored.
+    texts and for rows without a ``doc_id``.  Rows with the same ``doc_id`` and text are one
+    document, those with the same ``doc_id`` alone are not.  Other columns are ignored.
     """
-    spans = repeated_passages(docs, passage_words).groupBy("doc_id").agg(F.array_sort(
-        F.collect_list(F.struct("begin", "finish", "kept_doc_id", "line"))).alias("_spans"))
+    kind = "array<struct<begin: int, finish: int, kept_doc_id: bigint>>"
+    spans = repeated_passages(docs, passage_words).groupBy("doc_id", "version").agg(F.array_sort(
+        F.collect_list(F.struct("begin", "finish", "kept_doc_id"))).alias("removed"))
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    def without(texts: pd.Series, begins: pd.Series, finishes: pd.Series) -> pd.Series:
         rest = []
-        for text, numbers in zip(texts, removed):
-            if text is not None and numbers is not None and len(numbers):
-                gone = set(numbers)
-                text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+        for text, starts, ends in zip(texts, begins, finishes):
+            if text is not None and starts is not None and len(starts):
+                text = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
             rest.append(text)
         return pd.Series(rest, dtype=object)
 
-    kind = "array<struct<begin: bigint, finish: bigint, kept_doc_id: bigint>>"
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").select(
-        "doc_id", without(F.col("text"), F.col("_spans.line")).alias("text"),
-        F.coalesce(F.transform("_spans", lambda s: F.struct(
-            s["begin"].alias("begin"), s["finish"].alias("finish"),
-            s["kept_doc_id"].alias("kept_doc_id"))), F.array().cast(kind)).alias("removed"))
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(
+        spans, ["doc_id", "version"], "left").select(
+            "doc_id", without("text", "removed.begin", "removed.finish").alias("text"),
+            F.coalesce("removed", F.array().cast(kind)).alias("removed"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -156,12 +156,12 @@ def test_secrets_match_patterns_and_find_random_strings(spark):
 
 def test_repeated_passages_go_and_short_lines_stay(spark):
     long, other = "Some words " * 30, "Different words " * 30
-    rows = [(0, "Title", "s"), (1, f"Title\n{long}\nend", "s"), (2, f"Title\n{long.upper()}\nnew\n{other}", "s"),
+    rows = [(0, "Title", "s"), (1, f"Start\n{long}\nend", "s"), (2, f"Title\n{long.upper()}\nnew\n{other}", "s"),
             (3, f"{other}\n{other}", "s"), (4, None, "s"), (5, "", "s"), (None, long, "s")]
     found = {r.doc_id: (r.text, [tuple(x) for x in r.removed])
              for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
     assert found[1] == (rows[1][1], []) and found[None] == (long, [])
-    assert found[2] == (f"Title\nnew\n{other}", [(6, 6 + len(long), 1)])
+    assert found[2] == (f"Title\nnew\n{other}", [(6, 7 + len(long), 1)])
     assert found[3][0] == "" and len(found[3][1]) == 2
     assert found[4] == (None, []) and found[5] == ("", [])
 
@@ -183,6 +183,36 @@ def test_passage_of_paragraphs_between_blank_lines(spark):
     assert found[1].text.split() == ["first", "last"] and len(found[1].removed) == 3
 
 
+def test_passages_inside_lines_equal_plain_search(spark):
+    """Of each passage of over 50 words that an earlier text holds too, most goes; nothing else does."""
+    rng = random.Random(6)
+    vocabulary = [f"{a}{b}" for a in string.ascii_letters[:26] for b in "aeiou"]
+
+    def prose(words):
+        return [rng.choice(vocabulary) + rng.choice([",", ".", ":\n", *[""] * 18]) for _ in range(words)]
+
+    passages = [prose(rng.randint(55, 120)) for _ in range(10)]
+    texts = []
+    for i in range(120):
+        middle = rng.choice(passages) if i % 3 == 0 else prose(30)
+        texts.append(" ".join(prose(rng.randint(5, 60)) + middle + prose(rng.randint(5, 60))))
+    found = line_dedup.remove_repeats(table(spark, [(i, t, "s") for i, t in enumerate(texts)]))
+    seen, shares = set(), []
+    for row in sorted(found.collect(), key=lambda r: r.doc_id):
+        text = texts[row.doc_id]
+        places = [m.start() for m in re.finditer(r"\S+", text)]
+        words = text.split()
+        grams = [tuple(words[i:i + 51]) for i in range(len(words) - 50)]
+        repeated = {i for at, g in enumerate(grams) if g in seen for i in range(at, at + 51)}
+        seen.update(grams)
+        removed = {i for i, at in enumerate(places) for s in row.removed if s.begin <= at < s.finish}
+        assert removed <= repeated and bool(removed) <= bool(repeated)
+        assert row.text.split() == [w for i, w in enumerate(words) if i not in removed]
+        if repeated:
+            shares.append(len(removed) / len(repeated))
+    assert len(shares) > 20 and sum(s > 0.5 for s in shares) > 0.9 * len(shares)
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
