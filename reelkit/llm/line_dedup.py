@@ -14,10 +14,9 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.tables import stored
@@ -34,10 +33,11 @@ CLAUSE_ENDS = frozenset(".!?,;:。！？，；：、")
 FREQUENT = 1024
 
 
-def text_units(text: str | None) -> list[tuple[int, int, int, int, bytes]]:
+def text_units(text: str | None) -> list[tuple[int, int, int, int, int]]:
     """First word, end word, begin, finish and hash of each unit of a text.
 
     Words are numbered from 0 and ends are exclusive.  ``finish`` is where the next word begins.
+    The hash has 64 bits; a chance match is far too short to be a passage.
     """
     words = (text or "").lower().split()
     if not words:
@@ -51,52 +51,54 @@ def text_units(text: str | None) -> list[tuple[int, int, int, int, bytes]]:
     for first, following in zip(firsts, [*firsts[1:], len(words)]):
         end = min(max(first + UNIT_WORDS, following), len(words))
         units.append((first, end, begins[first], begins[end],
-                      xxhash.xxh3_128_digest(" ".join(words[first:end]))))
+                      xxhash.xxh3_64_intdigest(" ".join(words[first:end])) - (1 << 63)))
     return units
 
 
-def unit_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Lists of :func:`text_units` for batches of texts."""
+def unit_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The hashes of each text's units, for batches of texts."""
     for batch in batches:
-        units = [text_units(t.as_py()) for t in batch]
-        columns = list(zip(*[u for text in units for u in text])) or [()] * 5
-        structs = pa.StructArray.from_arrays(
-            [*[pa.array(c, pa.int32()) for c in columns[:4]], pa.array(columns[4], pa.binary())],
-            ["first", "end", "begin", "finish", "digest"])
-        ends = np.cumsum([0] + [len(text) for text in units]).astype(np.int32)
-        yield pa.ListArray.from_arrays(pa.array(ends), structs)
+        digests = [[u[-1] for u in text_units(t.as_py())] for t in batch]
+        yield pa.array(digests, pa.list_(pa.int64()))
 
 
-def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, version, begin, finish, kept_doc_id) of each piece of text to remove.
-
-    ``version`` is a hash of the text.  Units that touch or overlap form a passage if each of them
-    occurs earlier, in whichever document; each piece names the document that keeps its unit.
-    """
-    kind = "array<struct<first: int, end: int, begin: int, finish: int, digest: binary>>"
-    units = stored(docs.filter(F.col("doc_id").isNotNull())
-                   .select("doc_id", F.xxhash64("text").alias("version"),
-                           F.explode(F.arrow_udf(unit_lists, kind)("text")).alias("_u"))
-                   .select("doc_id", "version", "_u.*"), "text_units")
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """(doc_id, repeats): each document's units that occur earlier, as (unit, digest, kept_doc_id)."""
+    units = stored(docs.filter(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.posexplode(F.arrow_udf(unit_digests, "array<bigint>")("text"))
+        .alias("unit", "digest")), "text_units")
     first = stored(units.groupBy("digest")
-                   .agg(F.min(F.struct("doc_id", "version", "first")).alias("kept"),
-                        F.count(F.lit(1)).alias("_n"))
+                   .agg(F.min(F.struct("doc_id", "unit")).alias("kept"), F.count(F.lit(1)).alias("_n"))
                    .filter("_n > 1"), "repeated_units")
     often = F.col("_n") * FREQUENT > units.count()
     common = F.broadcast(first.filter(often).drop("_n"))
     repeats = units.join(common, "digest").unionByName(
         units.join(common, "digest", "left_anti").join(first.filter(~often).drop("_n"), "digest"))
-    later = repeats.filter(F.struct("doc_id", "version", "first") != F.col("kept")).select(
-        "doc_id", "version", "first", "end", "begin", "finish",
-        F.col("kept.doc_id").alias("kept_doc_id")).distinct()
-    text = Window.partitionBy("doc_id", "version").orderBy("first")
-    passage = Window.partitionBy("doc_id", "version", "_passage")
-    return (later.withColumn("_apart", (F.col("first") > F.lag("end").over(text)).cast("int"))
-            .withColumn("finish", F.least("finish", F.lead("begin").over(text)))
-            .withColumn("_passage", F.sum(F.coalesce("_apart", F.lit(0))).over(text))
-            .withColumn("_words", F.max("end").over(passage) - F.min("first").over(passage))
-            .filter(F.col("_words") >= passage_words)
-            .select("doc_id", "version", "begin", "finish", "kept_doc_id"))
+    return (repeats.filter(F.struct("doc_id", "unit") != F.col("kept")).groupBy("doc_id")
+            .agg(F.collect_set(F.struct("unit", "digest", F.col("kept.doc_id").alias("kept_doc_id")))
+                 .alias("repeats")))
+
+
+def passages(text: str, repeats: dict[tuple[int, int], int], passage_words: int
+             ) -> list[tuple[int, int, int]]:
+    """(begin, finish, kept_doc_id) of each piece of text to remove, in order.
+
+    ``repeats`` maps the number and hash of repeated units to the documents that keep them.  Units that
+    touch or overlap form a passage, whichever documents keep them.
+    """
+    removed, passage, start, reached = [], [], 0, -1
+    for number, (first, end, begin, finish, digest) in enumerate(text_units(text)):
+        kept = repeats.get((number, digest))
+        if kept is None:
+            continue
+        if first > reached:
+            removed += passage if reached - start >= passage_words else []
+            passage, start = [], first
+        elif passage:
+            passage[-1] = (passage[-1][0], begin, passage[-1][2])
+        passage.append((begin, finish, kept))
+        reached = end
+    return removed + (passage if reached - start >= passage_words else [])
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -105,26 +107,29 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     ``text`` lacks the repeated passages; ``removed`` lists them in order as (begin, finish,
     kept_doc_id), character offsets in the original text and the document that keeps the piece.
     It is empty, and the text as it was, for documents that repeat nothing, for null and empty
-    texts and for rows without a ``doc_id``.  Rows with the same ``doc_id`` and text are one
-    document, those with the same ``doc_id`` alone are not.  Other columns are ignored.
+    texts and for rows without a ``doc_id``.  Rows with the same ``doc_id`` don't repeat each other
+    in the same place.  Other columns are ignored.
     """
-    kind = "array<struct<begin: int, finish: int, kept_doc_id: bigint>>"
-    spans = repeated_passages(docs, passage_words).groupBy("doc_id", "version").agg(F.array_sort(
-        F.collect_list(F.struct("begin", "finish", "kept_doc_id"))).alias("removed"))
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, begins: pd.Series, finishes: pd.Series) -> pd.Series:
-        rest = []
-        for text, starts, ends in zip(texts, begins, finishes):
-            if text is not None and starts is not None and len(starts):
-                text = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-            rest.append(text)
-        return pd.Series(rest, dtype=object)
-
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(
-        spans, ["doc_id", "version"], "left").select(
-            "doc_id", without("text", "removed.begin", "removed.finish").alias("text"),
-            F.coalesce("removed", F.array().cast(kind)).alias("removed"))
+    kind = "struct<text: string, removed: array<struct<begin: int, finish: int, kept_doc_id: bigint>>>"
+
+    def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, repeats in batches:
+            rows = []
+            for text, found in zip(texts.to_pylist(), repeats.to_pylist()):
+                removed = passages(text, {(r["unit"], r["digest"]): r["kept_doc_id"] for r in found},
+                                   passage_words) if text and found else []
+                if removed:
+                    begins, finishes, _ = zip(*removed)
+                    text = "".join(text[a:b] for a, b in zip([0, *finishes], [*begins, len(text)]))
+                rows.append({"text": text, "removed": [
+                    dict(zip(("begin", "finish", "kept_doc_id"), r)) for r in removed]})
+            yield pa.array(rows, result)
+
+    places = pa.struct([("begin", pa.int32()), ("finish", pa.int32()), ("kept_doc_id", pa.int64())])
+    result = pa.struct([("text", pa.string()), ("removed", pa.list_(places))])
+    return (docs.select("doc_id", "text").join(repeated_units(docs), "doc_id", "left")
+            .select("doc_id", F.arrow_udf(without, kind)("text", "repeats").alias("_r"))
+            .select("doc_id", "_r.text", "_r.removed"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
