@@ -78,8 +78,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Rows are judged each for itself, also where they repeat a ``doc_id`` or lack one.
     """
     rows = numbered_rows(docs, "exact_dedup_rows")
-    copies = exact_copies(rows.select(row_key().alias("doc_id"), "text")).filter("NOT kept")
-    return rows.join(copies.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
+    copies = exact_copies(rows.select(row_key().alias("doc_id"), "doc.text")).filter("NOT kept")
+    return rows.join(copies.select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

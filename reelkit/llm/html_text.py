@@ -3,7 +3,8 @@
 Each page is parsed into elements.  Menus, adverts, forms, comments and the like go by their tag or
 class.  What else belongs to the site's template is told from the text by its recurrence: every
 element subtree is hashed, Spark counts the hashes per host, and the subtrees that recur on many
-different pages of a host are deleted, in articles as elsewhere.
+different pages of a host are deleted.  In articles only containers are, since articles of a site may
+well share a heading or a paragraph.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = {"ul", "ol", "dl", "table", "td", "th", "article", "main", "body", "section", "div"}
+#: Elements that can be template inside an article; a paragraph or heading there is text.
+_CONTAINERS = {"div", "section", "ul", "ol", "dl", "table"}
 _WRAPPERS = {"html", "body", "main", "article"}
 #: Words of an element's class, id or role that mark it as something other than the text.
 _ASIDE_WORDS = {
@@ -102,7 +105,8 @@ class ParsedPage:
         done = self._open.pop()
         if done.tag not in ("html", "body"):
             digest = xxhash.xxh64_intdigest("\0".join(done.parts))
-            self.hashes[done.number] = digest - (1 << 63)
+            if done.tag in _CONTAINERS or not done.article:
+                self.hashes[done.number] = digest - (1 << 63)
             self._open[-1].parts.append(f"{digest:x}")
 
     def _close_to(self, tags: set[str], holders: set[str]) -> None:

@@ -154,32 +154,32 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, whole and with the same columns.
+    """The documents of the mix, whole, in the order of their slots and with the same columns.
 
     A document comes once for each pass that takes at least half of its words, and is left out
-    if none does.  Documents without words, and those without a ``doc_id``, come once.
+    if none does.  Documents without words, and those without a ``doc_id``, come once, before the
+    others.
     """
-    pieces = mix_sources(docs).pieces
-    words = word_count(F.col("text"))
-    taken = (pieces.filter(F.col("doc_id").isNotNull()).groupBy("doc_id", "pass")
-             .agg(F.sum("words").alias("_words")).groupBy("doc_id")
-             .agg(F.collect_list("_words").alias("_passes")))
-    copies = F.when((F.col("_size") == 0) | F.col("_passes").isNull() & F.col("doc_id").isNull(),
-                    F.lit(1)).otherwise(F.coalesce(F.size(F.filter(
-                        "_passes", lambda n: n * 2 >= F.col("_size"))), F.lit(0)))
-    return (docs.withColumn("_size", words).join(taken, "doc_id", "left")
-            .withColumn("_copy", copies)
-            .filter("_copy > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copy")))
-            .select(*docs.columns))
+    passes = (mix_sources(docs).pieces.filter(F.col("doc_id").isNotNull()).groupBy("doc_id", "pass")
+              .agg(F.sum("words").alias("words"), F.min("slot").alias("slot")).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("words", "slot")).alias("passes")))
+    rows = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
+    taken = F.transform(F.filter("passes", lambda p: p["words"] * 2 >= F.col("size")),
+                        lambda p: p["slot"])
+    slots = F.when((F.col("size") == 0) | F.col("doc.doc_id").isNull(), F.array(F.lit(-1))) \
+        .otherwise(taken)
+    return (rows.join(passes, F.col("doc.doc_id") == passes["doc_id"], "left")
+            .select("doc", F.explode(slots).alias("slot")).orderBy("slot").select("doc.*"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with its words, its source's words and target, and the words that the mix
-    takes from it, repeats counted."""
+    """Every document with its words, its source's words and target, the words that the mix takes from
+    it, repeats counted, and the first slot that holds any of them."""
     mix = mix_sources(read_table(spark, base_dir, "documents"))
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mix.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"),
+                                             F.min("slot").alias("first_slot"))
     return (mix.documents.join(mix.sources.select("source_no", "source_size", "target"),
                                "source_no")
             .join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken")))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))

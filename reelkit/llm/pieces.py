@@ -34,6 +34,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 #: Words whose encodings a task remembers before it starts afresh; it then keeps those of the last
 #: such set that come again.
 REMEMBERED = 200_000
+#: Characters of the longest word that is remembered; texts without blanks are one word.
+LONGEST_REMEMBERED = 64
 #: Texts that a task encodes before it hands them on, which bounds its memory.
 SLICE_ROWS = 256
 
@@ -88,6 +90,8 @@ class WordEncoder(dict):
         self.automaton.make_automaton()
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_REMEMBERED:
+            return array("i", self.best_pieces(word.replace(" ", BLANK))).tobytes()
         if len(self) >= REMEMBERED:
             self.earlier = dict(self)
             self.clear()

@@ -146,9 +146,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     same columns.  Rows are judged each for itself, also where they repeat a ``doc_id`` or lack one.
     """
     rows = numbered_rows(docs, "near_duplicate_rows")
-    dropped = near_duplicates(rows.select(row_key().alias("doc_id"), "text")).filter(
+    dropped = near_duplicates(rows.select(row_key().alias("doc_id"), "doc.text")).filter(
         "doc_id <> component_id")
-    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").select(*docs.columns)
+    return rows.join(dropped.select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

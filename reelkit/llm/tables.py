@@ -22,13 +22,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame, job: str) -> DataFrame:
-    """``docs`` stored with a number of its own for each row, ``_row``."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+    """``docs`` stored as (row, doc): a number of its own for each row, and all its columns."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                              F.struct("*").alias("doc")), job)
 
 
 def row_key() -> Column:
     """Unique key of a numbered row: by ``doc_id``, rows without one last, then by number."""
-    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    return F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "row")
 
 
 def totals_before(values: Column, block: int = 256) -> Column:

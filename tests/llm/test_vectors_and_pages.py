@@ -70,3 +70,12 @@ def test_template_of_a_part_of_a_large_site(spark):
     rows = [(i, "http://a.example/", f"<p>Text {i}</p>{menu if i < 5 else ''}") for i in range(100)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     assert all(r.text == f"Text {r.page_id}" for r in extract_pages(pages).collect())
+
+
+def test_headings_and_paragraphs_shared_by_articles_stay(spark):
+    menu = "<div><ul><li>Home</li><li>Archive</li></ul></div>"
+    rows = [(i, "http://a.example/", f"<article><h2>Introduction</h2><p>Text {i}</p>"
+             f"<p>Free to copy</p>{menu}</article>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert [found[i] for i in range(8)] == [f"Introduction\n\nText {i}\n\nFree to copy" for i in range(8)]
