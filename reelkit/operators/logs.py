@@ -150,7 +150,7 @@ def keyspace_lines(dump: DataFrame, header: str = KEY_DUMP_HEADER) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     key = F.get(fields, 2)
     raw_size = F.get(fields, 3)
-    size = F.coalesce(F.when(raw_size.rlike(r"^[0-9]+$"), raw_size.try_cast("bigint")),
+    size = F.coalesce(F.when(raw_size.rlike(r"^[0-9]+\z"), raw_size.try_cast("bigint")),
                       F.lit(0).cast("bigint"))
     first_part = F.get(F.filter(F.split(key, ":"), lambda p: p != ""), 0)
     full = F.size(fields) >= 4

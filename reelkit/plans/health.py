@@ -6,27 +6,29 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, StandardScaler, VectorIndexer
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators import evaluate as E
+from reelkit.operators.categories import (band, category_features, fit_category_forest,
+                                          fit_category_tree)
 from reelkit.operators.models import (HEALTH_MEASURES, assemble, coefficient_table,
                                       complete_rows, expand_features as expand,
                                       minmax_scale as minmax, probability_of_one,
                                       standard_scale as standardise)
 from reelkit.session import run_folder
-from reelkit.sources.tables import read_table
+from reelkit.sources.tables import materialize, read_table
 
 # A given scoring model of the condition (weights per measure and intercept).
 SCORE_WEIGHTS = {"age": 0.06, "bmi": 0.12, "glucose": 0.5, "cholesterol": 0.2,
                  "activity": -0.08}
 SCORE_INTERCEPT = -9.5
 SPLIT_SEED = 11
-#: Measures with so many different values at most are categories to a tree that knows categories.
-MAX_CATEGORIES = 4
+#: Lower bounds of the bands that cut a measure into categories; the band below the first is one too.
+BANDS = {"age": [35, 50, 65], "bmi": [18.5, 25, 30], "systolic": [120, 140], "glucose": [5.6, 7]}
 REGRESSORS = ["age", "bmi", "glucose", "cholesterol", "activity"]
 
 
@@ -217,22 +219,43 @@ def decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(rows).select("record_id", "prediction")
 
 
-def fit_with_categories(rows: DataFrame, classifier: DecisionTreeClassifier | RandomForestClassifier,
-                        max_categories: int = MAX_CATEGORIES) -> PipelineModel:
-    """Fit a tree or forest that splits features of few values by sets of them, not by order.
+def category_records(records: DataFrame) -> DataFrame:
+    """Complete records with a 0/1 label, their banded measures as categories and a seeded ``side``."""
+    rows = complete_rows(records, list(BANDS)).filter(F.col("label").isin(0.0, 1.0)).select(
+        "record_id", "label", *[band(F.col(c), bounds).alias(c) for c, bounds in BANDS.items()])
+    sides = split_sides(rows, "record_id")
+    return category_features(sides, {c: len(bounds) + 1 for c, bounds in BANDS.items()})
 
-    A value that training hasn't seen becomes a category of its own.
-    """
-    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories,
-                            handleInvalid="keep")
-    return Pipeline(stages=[indexer, classifier.setFeaturesCol("indexed")]).fit(rows)
 
+def category_tree_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entropy tree and random forest on banded measures, whose bands a split may group in any way.
 
-def categorical_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entropy tree of depth 3 that takes measures with few values as categories; predictions."""
-    rows = _complete(spark, base_dir)
-    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=3, maxBins=32)
-    return fit_with_categories(rows, tree).transform(rows).select("record_id", "prediction")
+    Both learn from the training side.  Returns each model's score and prediction per record.  The
+    models, their rules and their errors on the test side are saved, and the latter two printed.
+    """
+    root = run_folder(spark, "category_tree_models")
+    rows = category_records(_records(spark, base_dir))
+    train = rows.filter("side = 'train'")
+    if train.isEmpty():
+        return spark.createDataFrame([], "model string, record_id bigint, side string, score double, "
+                                         "prediction double")
+    scored = None
+    for name, fit in (("tree", fit_category_tree), ("forest", fit_category_forest)):
+        model = fit(train)
+        model.write().overwrite().save(f"{root}/{name}")
+        print(model.toDebugString)
+        spark.createDataFrame([(model.toDebugString,)], "rules string").write.text(f"{root}/{name}_rules")
+        score = probability_of_one()
+        found = model.transform(rows).select(
+            F.lit(name).alias("model"), "record_id", "side", "label", score.alias("score"),
+            E.threshold_predictions(score, 0.5).alias("prediction"))
+        scored = found if scored is None else scored.unionByName(found)
+    scored = materialize(spark, scored, f"{root}/scores")
+    errors = materialize(spark, scored.filter("side = 'test'").groupBy("model").agg(
+        F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("error")), f"{root}/errors")
+    for row in errors.collect():
+        print(f"{row.model}: error on the test side {row.error:.4f}")
+    return scored.drop("label")
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
+                                       LogisticRegression, NaiveBayes)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,39 @@ def points_abuse_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     return _held_out(spark, "tree", model, test)
 
 
+def abuse_scores(orders: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
+    """(id, hour, n, label, score, abuse) of every order, by a tree over the labelled ones.
+
+    Labels other than 0 and 1 count as missing.  The score is the share of abuse among the training
+    orders of an order's leaf.  The tree is saved at ``model_path`` and loaded from there to score.
+    Without any labelled order all scores are null.
+    """
+    known = labels.filter(F.col("label").isin(0, 1)).select(
+        "id", F.col("label").cast("int").alias("label")).dropDuplicates(["id"])
+    marked = F.col("label").cast("double").alias(
+        "label", metadata={"ml_attr": {"name": "label", "type": "nominal", "vals": ["0", "1"]}})
+    rows = VectorAssembler(inputCols=["hour", "n"], outputCol="features").transform(
+        orders.join(known, "id", "left"))
+    train = rows.filter(F.col("label").isNotNull()).select("features", marked)
+    if train.isEmpty():
+        return rows.select("id", "hour", "n", "label", F.lit(None).cast("double").alias("score"),
+                           F.lit(0).alias("abuse"))
+    DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32).fit(train).write().save(model_path)
+    model = DecisionTreeClassificationModel.load(model_path)
+    return model.transform(rows).select(
+        "id", "hour", "n", "label", M.probability_of_one().alias("score"),
+        (M.probability_of_one() > 0.5).cast("int").alias("abuse"))
+
+
+def points_abuse_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every order, labelled or not, for abuse; the model and the scored orders are stored."""
+    root = run_folder(spark, "points_abuse_scoring")
+    orders = materialize(spark, P.order_features(read_table(spark, base_dir, "points_orders")),
+                         f"{root}/orders")
+    scores = abuse_scores(orders, read_table(spark, base_dir, "points_labels"), f"{root}/model")
+    return materialize(spark, scores, f"{root}/scores")
+
+
 def points_abuse_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial naive Bayes on (hour, burst count); held-out accuracy."""
     train, test = _training_sets(spark, base_dir)

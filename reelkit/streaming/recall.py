@@ -9,10 +9,13 @@ rewrites the same output instead of adding to it.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from reelkit.functions.columns import catalogue_rows
 from reelkit.operators import recall as R
@@ -22,6 +25,9 @@ from reelkit.sources.streams import table_stream
 from reelkit.sources.tables import materialize, read_table
 
 BATCH_INTERVAL = "3 seconds"
+#: Keys that the state of one user is spread over.
+USER_PARTS = 16
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def catalogue_lengths(items: DataFrame) -> DataFrame:
@@ -34,28 +40,68 @@ def _trigger(stream: DataFrame, lengths: DataFrame) -> DataFrame:
     return W.triggering_watches(W.parse_watch_messages(stream), lengths)
 
 
+class OfferOnce(StatefulProcessor):
+    """Lets each item through once per user; the state is the list of items that were let through."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.offered = handle.getValueState("offered", "items array<bigint>")
+
+    def _add(self, items: set[int]) -> list[int]:
+        known = set(self.offered.get()[0]) if self.offered.exists() else set()
+        new = sorted(items - known)
+        if new:
+            self.offered.update((sorted(known.union(new)),))
+        return new
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = self._add({int(i) for batch in rows for i in batch["item_id"]})
+        if new:
+            yield pd.DataFrame({"sn": key[0], "item_id": new})
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self._add({int(i) for i in initialState["item_id"]})
+
+    def close(self) -> None:
+        pass
+
+
+def by_user(offers: DataFrame) -> GroupedData:
+    """(sn, item_id) grouped by user, each cut into USER_PARTS so that a hot user is spread."""
+    part = F.pmod(F.col("item_id"), F.lit(USER_PARTS)).alias("part")
+    return offers.select("sn", part, "item_id").groupBy("sn", "part")
+
+
 def start_online_recall(stream: DataFrame, lengths: DataFrame, similar: DataFrame,
                         store: R.RecallStore, checkpoint: str, available_now: bool = False,
                         channel: str = "online"):
     """Offer the neighbours of every triggering watch, batch by batch, through ``store``.
 
+    What a user was offered is kept as state in the checkpoint, which starts with the history that
+    the store holds then.  So a batch reads the state of its own users and never the history.
+
     Publications are named after the checkpoint's location: a restart from it repeats its batches
     under their old names, and a stream with another checkpoint adds to what the store holds.
     """
-    stream_id = zlib.crc32(checkpoint.encode())
-    similar = similar.select("item_id", "similar_id")
+    spark, stream_id = stream.sparkSession, zlib.crc32(checkpoint.encode())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        cands = (batch.join(similar, "item_id")
-                 .select("sn", F.col("similar_id").alias("item_id")).distinct())
-        store.publish(cands, channel, publication=f"{channel}-{stream_id:08x}-{batch_id}",
-                      only_listed_users=True)
-
-    writer = (_trigger(stream, lengths).select("sn", "item_id").writeStream
-              .foreachBatch(publish).option("checkpointLocation", checkpoint))
+        store.append(batch, channel, f"{channel}-{stream_id:08x}-{batch_id}")
+
+    offers = (_trigger(stream, lengths).select("sn", "item_id")
+              .join(similar.select("item_id", "similar_id"), "item_id")
+              .select("sn", F.col("similar_id").alias("item_id")))
+    new = by_user(offers).transformWithStateInPandas(
+        OfferOnce(), "sn string, item_id bigint", "Append", "None",
+        initialState=by_user(store.history()))
+    writer = new.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=BATCH_INTERVAL))
-    return writer.start()
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a stream keeps the settings that it was started with
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
 
 
 HOT_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()),

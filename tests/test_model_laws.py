@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkit.plans import features as feature_jobs
+from reelkit.operators import categories
 from reelkit.plans import health, similar
 from reelkit.plans import points as points_jobs
 from reelkit.plans import text as text_jobs
@@ -48,19 +49,31 @@ def test_tree_and_forest_beat_majority(spark, small_dir):
     assert accuracy_of(forest, rows) >= majority_share(rows)
 
 
-def test_trees_split_categories_by_sets(spark, small_dir):
-    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-    from pyspark.ml.functions import array_to_vector
-    rows = complete(spark, small_dir)
-    assert accuracy_of(health.categorical_tree(spark, small_dir), rows) >= majority_share(rows)
-    # the middle one of three values differs: one split by sets, two by order
-    made = spark.createDataFrame([(float(i % 3), float(i % 3 == 1)) for i in range(60)],
-                                 "x double, label double") \
-        .withColumn("features", array_to_vector(F.array("x")))
-    for kind in (DecisionTreeClassifier(maxDepth=1), RandomForestClassifier(
-            maxDepth=1, numTrees=3, seed=1, featureSubsetStrategy="all")):
-        found = health.fit_with_categories(made, kind).transform(made)
-        assert found.filter("prediction <> label").count() == 0
+def test_trees_split_categories_by_sets(spark):
+    """Bands 1 and 4 differ from the others: one split by sets tells them apart, by order none does."""
+    made = spark.createDataFrame([(i, float(i % 6), float(i % 6 in (1, 4))) for i in range(120)],
+                                 "record_id bigint, kind double, label double")
+    rows = categories.category_features(made, {"kind": 6})
+    for model in (categories.fit_category_tree(rows, depth=1),
+                  categories.fit_category_forest(rows, depth=1)):
+        assert model.transform(rows).filter("prediction <> label").count() == 0
+    unused = made.filter("kind > 2")  # categories that training lacks keep the others' meaning
+    model = categories.fit_category_tree(categories.category_features(unused, {"kind": 6}), depth=1)
+    assert model.transform(rows.filter("kind > 2")).filter("prediction <> label").count() == 0
+
+
+def test_category_tree_models(spark, data_dir):
+    found = health.category_tree_models(spark, data_dir).toPandas()
+    records = health.category_records(read_table(spark, data_dir, "health_checks")).toPandas()
+    rows = found.merge(records.drop(columns=["side", "features"]), on="record_id")
+    assert len(rows) == 2 * len(records) and set(found.side) == {"train", "test"}
+    assert (rows.prediction == (rows.score > 0.5)).all()
+    for model, of_model in rows.groupby("model"):
+        assert of_model.groupby(list(health.BANDS)).score.nunique().max() == 1
+        majority = max(of_model.label.mean(), 1 - of_model.label.mean())
+        assert (of_model.prediction == of_model.label).mean() >= majority
+    tree = rows[(rows.model == "tree") & (rows.side == "train")].groupby("score").label.mean()
+    assert len(tree) <= 8 and (abs(tree.index - tree) < 1e-9).all()
 
 
 def test_svc_laws(spark, small_dir):
@@ -144,8 +157,10 @@ def test_points_models(spark, small_dir):
                 points_jobs.points_abuse_logistic, points_jobs.points_abuse_svc):
         r = job(spark, small_dir).first()
         assert 0.0 <= r.accuracy <= 1.0 and r.test_rows > 0
-    export = points_jobs.points_libsvm_export(spark, small_dir).count()
+    held = points_jobs._training_sets(spark, small_dir)[1]
     tree = points_jobs.points_abuse_tree(spark, small_dir).first()
+    assert tree.accuracy >= majority_share(held) - 0.02
+    export = points_jobs.points_libsvm_export(spark, small_dir).count()
     assert 0.15 * export <= tree.test_rows <= 0.25 * export
 
 

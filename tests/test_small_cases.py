@@ -57,6 +57,11 @@ def test_url_parts(spark, url, expected):
     assert tuple(df.select(*url_parts(F.col("url"))).first()) == expected
 
 
+def test_key_size_before_a_line_break_counts_nothing(spark):
+    dump = spark.createDataFrame([("0,string,a:1,12\n",), ("0,string,a:2,12,x",)], "line string")
+    assert [r["bytes"] for r in logs.keyspace_report(dump).collect()] == [12]
+
+
 def test_keyspace_report(spark):
     dump = spark.createDataFrame([("0,s,a:1,10",), ("0,s,a:2,x",), ("0,s,b,5",), ("junk",)],
                                  "line string")

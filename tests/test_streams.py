@@ -95,3 +95,32 @@ def test_tagged_log_stream_restart(spark, small_dir, tmp_path):
     got = log_streams.read_json_records(spark, out, log_streams.TAGGED_SCHEMA)
     assert got.count() == got.select("msg_offset").distinct().count()
     assert_same(got, small_dir, logs.TAGGED_LOGS_SQL)
+
+
+def test_online_recall_reads_history_only_once(spark, small_dir, tmp_path):
+    """Offers of other channels count, also for users with many, and no batch reads the history."""
+    class CountedStore(recall.RecallStore):
+        reads = 0
+
+        def history(self):
+            self.reads += 1
+            return super().history()
+
+    events = [(i, f"{user},1,60") for i, user in enumerate(["unknown", "u", "unknown", "v"] * 5)]
+    spark.createDataFrame(events, "msg_offset bigint, value string").repartition(4).write.parquet(
+        str(tmp_path / "topic"))
+    stream = spark.readStream.schema("msg_offset bigint, value string").option(
+        "maxFilesPerTrigger", 1).parquet(str(tmp_path / "topic"))
+    lengths = spark.createDataFrame([(1, 100)], "item_id bigint, length bigint")
+    similar = spark.createDataFrame([(1, i) for i in range(2, 42)], "item_id bigint, similar_id bigint")
+    store = CountedStore(spark, str(tmp_path / "store"))
+    store.publish(spark.createDataFrame([("u", 2), ("unknown", 3), ("w", 4)], "sn string, item_id bigint"),
+                  "content")
+    store.reads = 0
+    recall_streams.start_online_recall(stream, lengths, similar, store, str(tmp_path / "checkpoint"),
+                                       available_now=True).awaitTermination()
+    assert store.reads == 1
+    offered = sorted((r.sn, r.item_id, r.channel) for r in store.history().collect())
+    content = {("u", 2), ("unknown", 3), ("w", 4)}
+    assert offered == sorted((sn, i, "content" if (sn, i) in content else "online") for sn, i in {
+        (sn, i) for sn in ("u", "unknown", "v") for i in range(2, 42)} | {("w", 4)})
