@@ -72,6 +72,22 @@ def engaged_pairs(actions: DataFrame, items: DataFrame) -> DataFrame:
     return joined.filter(keep).select("sn", "item_id").distinct()
 
 
+def flagged_watches(actions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each action with a duration on an item of known length, with the item's length and three flags.
+
+    ``engaged`` covers more than a tenth of the item but not all of it (content recall), ``clicked`` more
+    than a tenth (click model), ``triggers`` more than half (online recall).  ``catalogue`` has one
+    row per id.
+    """
+    length, duration = F.col("length"), F.col("duration")
+    clicked = covers_more_than(duration, length, 10)
+    return (actions.filter("duration IS NOT NULL")
+            .join(catalogue.filter("length > 0").select("id", "length"), F.col("item_id") == F.col("id"))
+            .select("sn", "item_id", "duration", "time", "length",
+                    (clicked & (duration < length)).alias("engaged"), clicked.alias("clicked"),
+                    covers_more_than(duration, length, 2).alias("triggers")))
+
+
 def item_engagement_daily(actions: DataFrame, items: DataFrame) -> DataFrame:
     """Per item and UTC day: actions, distinct users, engaged watches and full watches."""
     acts = (actions.dropDuplicates()
@@ -154,3 +170,13 @@ SELECT i.sn, i.item_id, CAST((SELECT count(*) FROM ix) AS INTEGER) AS size,
        list_transform(coalesce(s.indices, []), lambda x: i.score) AS "values"
 FROM ({USER_INTEREST_SQL}) i LEFT JOIN slots s USING (item_id)
 """
+
+FLAGGED_WATCHES_SQL = """
+WITH c AS (SELECT id, length FROM (
+  SELECT id, length, row_number() OVER (PARTITION BY id ORDER BY title NULLS LAST, length NULLS LAST) AS r
+  FROM item_info) WHERE r = 1 AND length > 0)
+SELECT sn, item_id, duration, time, length,
+       10::HUGEINT * duration > length AND duration < length AS engaged,
+       10::HUGEINT * duration > length AS clicked, 2::HUGEINT * duration > length AS triggers
+FROM user_action JOIN c ON item_id = id WHERE duration IS NOT NULL
+"""

@@ -96,9 +96,18 @@ def export_delimited(df: DataFrame, path: str, sep: str = "\t",
     df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("overwrite").text(path)
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Overwrite a catalog table (external when ``path`` is given)."""
-    writer = df.write.mode("overwrite").format("parquet")
+def save_table(df: DataFrame, name: str, path: str | None = None, grouped_by: str | None = None,
+               groups: int = 64) -> None:
+    """Overwrite a catalog table (external when ``path`` is given).
+
+    With ``grouped_by`` its rows are stored in ``groups`` sorted buckets by that column; tables with
+    as many buckets are joined on it without a shuffle.  A group is read by one task, so take enough.
+    """
+    if grouped_by:
+        writer = df.repartition(groups, grouped_by).write.bucketBy(groups, grouped_by).sortBy(grouped_by)
+    else:
+        writer = df.write
+    writer = writer.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from reelkit.functions.columns import catalogue_rows
@@ -104,11 +103,6 @@ def start_online_recall(stream: DataFrame, lengths: DataFrame, similar: DataFram
         spark.conf.set(STATE_PROVIDER, before)
 
 
-HOT_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()),
-                           T.StructField("n", T.LongType()),
-                           T.StructField("batch", T.LongType())])
-
-
 def start_hot_items(stream: DataFrame, lengths: DataFrame, out: str, checkpoint: str,
                     available_now: bool = False):
     """Running count of triggering watches per item (state in the checkpoint); the counts
@@ -128,11 +122,10 @@ def start_hot_items(stream: DataFrame, lengths: DataFrame, out: str, checkpoint:
     return writer.start()
 
 
-def hot_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current count per item: the value written by the latest batch that updated it."""
-    updates = spark.read.schema(HOT_SCHEMA).parquet(out)
-    return (updates.groupBy("item_id").agg(F.max_by("n", "batch").alias("n"))
-            .select("item_id", "n"))
+def hot_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current count per item, read from the state of the stream with this checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.item_id", F.col("value.count").alias("n"))
 
 
 def online_recall_stream(spark: SparkSession, base_dir: str, store_path: str | None = None
@@ -159,4 +152,4 @@ def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = start_hot_items(table_stream(spark, base_dir, "watch_stream", f"{root}/topic"), lengths,
                         f"{root}/counts", f"{root}/checkpoint", available_now=True)
     q.awaitTermination()
-    return hot_counts(spark, f"{root}/counts")
+    return hot_counts(spark, f"{root}/checkpoint")

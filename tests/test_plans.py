@@ -2,6 +2,7 @@
 Python runs only in the per-item text steps."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkit.plans import features as feature_jobs
 from reelkit.plans import health, recommend
@@ -9,6 +10,7 @@ from reelkit.plans import logs as log_jobs
 from reelkit.plans import points as points_jobs
 from reelkit.plans import profile as profile_jobs
 from reelkit.plans import text as text_jobs
+from reelkit.sources.tables import read_table
 
 JOBS = [recommend.user_interest, recommend.engaged_pairs, recommend.item_engagement_daily,
         log_jobs.url_dimensions, log_jobs.client_request_counts, log_jobs.log_error_records,
@@ -41,3 +43,20 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_python_only_in_text_steps(spark, small_dir):
     assert "ArrowEvalPython" in physical(text_jobs.word_textrank(spark, small_dir))
     assert "ArrowEvalPython" in physical(text_jobs.cjk_segmentation(spark, small_dir))
+
+
+def test_tables_grouped_by_item_join_without_a_shuffle(spark, small_dir):
+    recommend.watch_table_job(spark, small_dir, groups=4)
+    first = spark.table("watches").count()
+    recommend.watch_table_job(spark, small_dir, groups=4)
+    assert spark.table("watches").count() == first > 0
+    assert spark.table("watch_actions").count() == read_table(spark, small_dir, "user_action").count()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("watches").join(spark.table("watch_catalogue").drop("length"),
+                                             F.col("item_id") == F.col("id"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

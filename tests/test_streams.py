@@ -59,7 +59,7 @@ def test_online_recall_and_hot_items_restart(spark, small_dir, tmp_path):
     history = store.history().select("sn", "item_id")
     assert history.count() == history.distinct().count()
     assert_same(history, small_dir, watch.ONLINE_RECALL_SQL)
-    assert_same(recall_streams.hot_counts(spark, hot_out), small_dir, watch.HOT_ITEMS_SQL)
+    assert_same(recall_streams.hot_counts(spark, hot_ckpt), small_dir, watch.HOT_ITEMS_SQL)
 
 
 def test_access_log_stream_restart(spark, small_dir, tmp_path):
