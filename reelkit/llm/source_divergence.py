@@ -64,10 +64,10 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def share(count: str) -> Column:
+def share(count: str, total: str = "total") -> Column:
     """Smoothed share of a word in units of 1 / SCALE; exact for any count that fits a bigint."""
     return F.expr(f"1 + cast({SCALE} as decimal(10, 0)) * cast({count} + 2 as decimal(20, 0)) "
-                  "div cast(nullif(total + 2 * terms, 0) as decimal(20, 0))")
+                  f"div cast(nullif({total} + 2 * terms, 0) as decimal(20, 0))")
 
 
 def difference(p: str, q: str) -> str:
@@ -127,9 +127,9 @@ def source_differences(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     Part ``pair`` has the difference of each source from every other source of its language, part
     ``term`` the ``top_terms`` words that set a source most apart from its language as a whole,
     of those that it uses more often.  Words are runs of letters; those in fewer than
-    ``least_documents`` documents of the language don't count.  Null languages, sources and texts count as empty ones.
-    Sources without any word are compared too, and where a language keeps no word
-    all its differences are 0.  Rows that repeat a ``doc_id`` are separate documents, other columns
+    ``least_documents`` documents of the language don't count.  Null languages, sources and texts
+    count as empty ones.  Sources without any word are compared too, and where a language keeps no
+    word all its differences are 0.  Rows that repeat a ``doc_id`` are separate documents, other columns
     are ignored, and an empty table gives an empty result.
     """
     counts = stored(term_counts(docs), "source_terms")
@@ -139,19 +139,20 @@ def source_differences(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     words = stored(words.repartitionByRange("lang", F.desc("total"))
                    .sortWithinPartitions("lang", F.desc("total"))
                    .withColumn("term_id", F.monotonically_increasing_id()), "kept_terms")
-    langs = words.groupBy("lang").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("terms"))
+    langs = words.groupBy("lang").agg(F.sum("total").alias("lang_total"),
+                                      F.count(F.lit(1)).alias("terms"))
     kept = counts.join(words, ["lang", "term"]).select("lang", "source", "term", "term_id", "n",
                                                        F.col("total").alias("n_lang"))
     names = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = stored(
-        names.join(totals, ["lang", "source"], "left").join(langs.select("lang", "terms"), "lang", "left")
+        names.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
         .fillna(0, ["total", "terms"])
-        .select("lang", "source", "total", "terms", share("0").alias("rest"),
+        .select("lang", "source", "total", "lang_total", "terms", share("0").alias("rest"),
                 F.monotonically_increasing_id().alias("group")), "source_groups")
 
     shares = kept.join(groups, ["lang", "source"]).withColumn("p", share("n"))
-    typical = (shares.drop("total", "terms").join(langs, "lang").withColumn("q", share("n_lang"))
+    typical = (shares.withColumn("q", share("n_lang", "lang_total"))
                .filter("p > q").select("lang", "source", F.col("term").alias("item"),
                                        F.expr(difference("p", "q")).alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
