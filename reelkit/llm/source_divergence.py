@@ -136,7 +136,7 @@ def source_differences(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     words = (counts.groupBy("lang", "term").agg(F.sum("n").alias("total"),
                                                 F.sum("documents").alias("documents"))
              .filter(F.col("documents") >= least_documents).drop("documents"))
-    words = stored(words.repartitionByRange("lang", F.desc("total"))
+    words = stored(words.repartitionByRange("lang", F.desc("total"), "term")
                    .sortWithinPartitions("lang", F.desc("total"))
                    .withColumn("term_id", F.monotonically_increasing_id()), "kept_terms")
     langs = words.groupBy("lang").agg(F.sum("total").alias("lang_total"),
