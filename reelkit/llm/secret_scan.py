@@ -23,14 +23,16 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-#: Strings that the Markov models judge.
-LONG_STRING = r"[A-Za-z0-9]{20,}"
-#: Samples of ordinary identifiers, and the documents that they are taken from, about.
-IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z0-9]{4,19}(?![A-Za-z0-9])"
+#: Strings that the Markov models judge: keys in groups and the alphabets of base64 included.
+LONG_STRING = r"[A-Za-z0-9+/_=-]{16,}"
+#: Samples of ordinary identifiers, too short to be judged, and the documents that they are taken from,
+#: about.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,15}(?![A-Za-z0-9+/_=-])"
 SAMPLE_DOCS = 5000
 MARKOV = "markov"
 KINDS = [*PATTERNS, MARKOV]
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+#: Characters that the models know; capitals count as small letters, separators say nothing.
+ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
 #: Natural logarithm of how much likelier a string must be as a random one.
 MIN_RATIO = 12.0
 
@@ -61,12 +63,15 @@ def pattern_spans(text: Column, pattern: str, group: int, least: int, kind: int)
         .otherwise(empty)
 
 
+def neighbours(value: Column) -> Column:
+    """Every two letters or digits that follow each other, in order and in lower case."""
+    return F.regexp_extract_all(F.lower(value), F.lit("(?=([a-z0-9]{2}))"), F.lit(1))
+
+
 def character_pairs(strings: DataFrame) -> DataFrame:
     """(random, pair, n): how often two characters follow each other in labelled strings
     (value, random)."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1),
-                        lambda i: F.col("value").substr(i, F.lit(2)))
-    return (strings.filter(F.length("value") > 1).select("random", F.explode(pairs).alias("pair"))
+    return (strings.select("random", F.explode(neighbours(F.col("value"))).alias("pair"))
             .groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -79,9 +84,7 @@ def ratio_table(strings: DataFrame) -> np.ndarray:
     size = len(ALPHABET)
     counts = np.ones((2, size, size))
     for random, pair, n in character_pairs(strings).collect():
-        first, second = ALPHABET.find(pair[0]), ALPHABET.find(pair[1])
-        if first >= 0 and second >= 0:
-            counts[int(random), first, second] += n
+        counts[int(random), ALPHABET.index(pair[0]), ALPHABET.index(pair[1])] += n
     ordinary, random = counts / counts.sum(2, keepdims=True)
     return np.log((random + 1 / size) / 2 / ordinary).ravel()
 
@@ -89,11 +92,9 @@ def ratio_table(strings: DataFrame) -> np.ndarray:
 def randomness(value: Column, table: np.ndarray) -> Column:
     """Sum of the ratios of a string's neighbouring ALPHABET characters."""
     ratios = F.lit(table)
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-        lambda total, i: total + F.get(ratios, (character_place(value.substr(i, F.lit(1)))
-                                                * len(ALPHABET)
-                                                + character_place(value.substr(i + 1, F.lit(1))))))
+    return F.aggregate(neighbours(value), F.lit(0.0), lambda total, pair: total + F.get(
+        ratios, character_place(pair.substr(1, 1)) * len(ALPHABET)
+        + character_place(pair.substr(2, 1))))
 
 
 def character_place(character: Column) -> Column:
@@ -115,7 +116,8 @@ def ordinary_samples(docs: DataFrame, rows: int) -> DataFrame:
 def scan_secrets(docs: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     """(doc_id, spans), one row per row of ``docs``: an array of (start, kind, finish), in order.
 
-    ``kind`` is a place in KINDS.  Strings that overlap a pattern's match aren't judged again.  A
+    ``kind`` is a place in KINDS.  Strings that overlap a pattern's match aren't judged again,
+    nor are plain numbers.  A
     null text counts as empty and has no spans; other columns are ignored, and rows with the same
     ``doc_id`` are scanned each for itself.
     """
@@ -124,7 +126,7 @@ def scan_secrets(docs: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
                       for kind, (pattern, group, least) in enumerate(PATTERNS.values())])
     found = docs.select("doc_id", base.alias("base"), pattern_spans(
         text, LONG_STRING, 0, 0, len(PATTERNS)).alias("strings"))
-    apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (
+    apart = F.filter("strings", lambda s: s["value"].rlike("[A-Za-z]") & ~F.exists("base", lambda b: (
         b["start"] < s["finish"]) & (s["start"] < b["finish"])))
     found = stored(found.select("doc_id", "base", apart.alias("strings")), "secret_candidates")
     table = ratio_table(

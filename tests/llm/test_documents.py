@@ -154,6 +154,22 @@ def test_secrets_match_patterns_and_find_random_strings(spark):
     assert all(spans[i] == [] for i in (51, 52, 53, 55))
 
 
+def test_short_and_grouped_random_strings(spark):
+    rng = random.Random(4)  # every credential here is made up for the test
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    keys = [draw(string.ascii_letters + string.digits, 16),
+            "-".join(draw(string.ascii_uppercase + string.digits, 5) for _ in range(4)),
+            draw(string.ascii_letters + string.digits + "+/", 30) + "=="]
+    prose = "ordinary identifiers such as customer account numbers repeat in every sentence here "
+    names = ["ordinary-identifiers-such-as", "customer_account_numbers", "1234-5678-1234-5678", "=" * 50_000]
+    rows = [(i, f"see {k} there", "s") for i, k in enumerate(keys + names)] + [(99, prose * 200, "s")]
+    rows += [(100 + i, f"token = {draw('0123456789abcdef', 40)}", "s") for i in range(30)]
+    spans = {r.doc_id: [tuple(s) for s in r.spans]
+             for r in secret_scan.scan_secrets(table(spark, rows)).collect()}
+    assert [spans[i] for i in range(3)] == [[(4, 3, 4 + len(k))] for k in keys]
+    assert all(spans[i] == [] for i in (3, 4, 5, 6, 99))
+
+
 def test_repeated_passages_go_and_short_lines_stay(spark):
     long, other = "Some words " * 30, "Different words " * 30
     rows = [(0, "Title", "s"), (1, f"Start\n{long}\nend", "s"), (2, f"Title\n{long.upper()}\nnew\n{other}", "s"),
