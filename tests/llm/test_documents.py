@@ -160,7 +160,8 @@ def test_short_and_grouped_random_strings(spark):
     keys = [draw(string.ascii_letters + string.digits, 16),
             "-".join(draw(string.ascii_uppercase + string.digits, 5) for _ in range(4)),
             draw(string.ascii_letters + string.digits + "+/", 30) + "=="]
-    prose = "ordinary identifiers such as customer account numbers repeat in every sentence here "
+    prose = ("ordinary identifiers such as customer account numbers repeat while quick brown foxes jump "
+             "over lazy dogs, vexing 1500 wizards in 2024 ")
     names = ["ordinary-identifiers-such-as", "customer_account_numbers", "1234-5678-1234-5678", "=" * 50_000]
     rows = [(i, f"see {k} there", "s") for i, k in enumerate(keys + names)] + [(99, prose * 200, "s")]
     rows += [(100 + i, f"token = {draw('0123456789abcdef', 40)}", "s") for i in range(30)]
