@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkit.functions.columns import url_parts, with_row
+from reelkit.functions.columns import parse_bigint, url_parts, with_row
 
 MARKER = "[AUTHLOG]"
 MIN_TOKENS = 11
+LINE_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
 KEY_DUMP_HEADER = "database,type,key,size_in_bytes,encoding,num_elements,len_largest_element,expiry"
 
 ACCESS_COLUMNS = ["msg_offset", "message", "date", "client_id", "method", "url",
@@ -57,13 +58,15 @@ def structure_access_lines(lines: DataFrame) -> DataFrame:
         F.when(f["short"], F.lit("short_line")).alias("err_msg"))
 
 
-def structure_tagged_logs(records: DataFrame, marker: str = MARKER) -> DataFrame:
+def structure_tagged_logs(records: DataFrame, marker: str = MARKER, keep: tuple[str, ...] = ()
+                          ) -> DataFrame:
     """Keep records whose raw text contains ``marker`` and structure their JSON.
 
     Invalid JSON gives ``err_msg = 'bad_json'`` and nothing else; a missing or null
     ``message`` gives ``'no_message'`` and keeps only ``tags``; otherwise the message is an
     access line structured as in :func:`structure_access_lines`.  ``tags`` is the member as
-    text: a string's content, or the compact JSON of any other value.
+    text: a string's content, or the compact JSON of any other value.  Columns of ``records`` named in
+    ``keep`` come along.
     """
     kept = records.filter(F.col("value").contains(marker))
     # Inside brackets, text after the object or single quotes break the strict parser.
@@ -71,7 +74,7 @@ def structure_tagged_logs(records: DataFrame, marker: str = MARKER) -> DataFrame
     is_object = (F.try_parse_json(boxed).isNotNull() & (F.json_array_length(boxed) == 1)
                  & F.json_object_keys("value").isNotNull())
     parsed = F.from_json("value", "message string, tags string")
-    staged = kept.select("msg_offset", is_object.alias("_ok"), parsed.alias("_j"))
+    staged = kept.select("msg_offset", *keep, is_object.alias("_ok"), parsed.alias("_j"))
     message = F.when(F.col("_ok"), F.col("_j.message"))
     f = _access_fields(message)
     has_msg = message.isNotNull()
@@ -88,7 +91,7 @@ def structure_tagged_logs(records: DataFrame, marker: str = MARKER) -> DataFrame
         when_msg(f["date"]).alias("request_time"), when_msg(f["client_id"]).alias("client_id"),
         when_msg(f["method"]).alias("method"), when_msg(f["url"]).alias("url"),
         when_msg(f["protocol"]).alias("protocol"), when_msg(f["authority"]).alias("authority"),
-        when_msg(f["path"]).alias("path"), err.alias("err_msg"))
+        when_msg(f["path"]).alias("path"), err.alias("err_msg"), *keep)
 
 
 def as_json_records(structured: DataFrame, key: str = "msg_offset") -> DataFrame:
@@ -102,10 +105,28 @@ def access_log_table(lines: DataFrame) -> DataFrame:
     s = structure_access_lines(lines).filter(F.col("err_msg").isNull())
     return s.select(
         "msg_offset",
-        F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("event_time"),
+        F.try_to_timestamp(F.col("date"), F.lit(LINE_TIME)).alias("event_time"),
         "client_id", "method", "url", "protocol", "authority", "path")
 
 
+def hourly_traffic(lines: DataFrame) -> DataFrame:
+    """(hour, authority, requests, failures, slowest_ms) of well-formed access lines.
+
+    Failures have a three-digit status from 400 to 599.  Lines without a valid time or host count in
+    groups of their own; costs that aren't written as ``cost=<digits>ms`` are ignored.
+    """
+    tokens = F.array_remove(F.split("message", " "), "")
+    cost = parse_bigint(F.regexp_extract(F.get(tokens, 7), r"^cost=([0-9]+)ms\z", 1))
+    failed = F.coalesce(F.get(tokens, 11).rlike(r"^[45][0-9]{2}\z"), F.lit(False)).cast("bigint")
+    time = F.try_to_timestamp(F.col("date"), F.lit(LINE_TIME))
+    return (structure_access_lines(lines).filter("err_msg IS NULL")
+            .select(F.date_trunc("hour", time).alias("hour"), "authority", failed.alias("failed"),
+                    cost.alias("cost"))
+            .groupBy("hour", "authority")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("failed").alias("failures"),
+                 F.max("cost").alias("slowest_ms")))
+
+
 def url_dimensions(table: DataFrame) -> DataFrame:
     """Distinct requested URLs split into protocol, authority and path."""
     urls = table.select("url").filter(F.col("url").isNotNull()).distinct()
@@ -114,16 +135,14 @@ def url_dimensions(table: DataFrame) -> DataFrame:
                        path.alias("path"))
 
 
-def error_records(access: DataFrame, tagged: DataFrame, access_raw: DataFrame,
-                  tagged_raw: DataFrame) -> DataFrame:
-    """Records that could not be fully structured, with source, error code and raw text."""
-    a = (access.filter(F.col("err_msg").isNotNull()).select("msg_offset", "err_msg")
-         .join(access_raw.select("msg_offset", F.col("value").alias("raw")), "msg_offset")
-         .select(F.lit("tomcat").alias("source"), "msg_offset", "err_msg", "raw"))
-    t = (tagged.filter(F.col("err_msg").isNotNull()).select("msg_offset", "err_msg")
-         .join(tagged_raw.select("msg_offset", F.col("value").alias("raw")), "msg_offset")
-         .select(F.lit("app").alias("source"), "msg_offset", "err_msg", "raw"))
-    return a.unionByName(t)
+def error_records(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Access lines and marked records that could not be fully structured, with source, error code and
+    raw text."""
+    access = structure_access_lines(lines).withColumnRenamed("message", "raw")
+    tagged = structure_tagged_logs(records, keep=("value",)).withColumnRenamed("value", "raw")
+    failed = lambda found, source: found.filter("err_msg IS NOT NULL").select(
+        F.lit(source).alias("source"), "msg_offset", "err_msg", "raw")
+    return failed(access, "tomcat").unionByName(failed(tagged, "app"))
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -261,3 +280,19 @@ KEYSPACE_RUN_TOTALS_SQL = f"""
 SELECT CAST(sum(keys) AS BIGINT) AS lines, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM ({KEYSPACE_REPORT_SQL})
 """
+
+HOURLY_TRAFFIC_SQL = r"""
+WITH split AS (
+  SELECT list_filter(string_split(value, ' '), lambda word: word <> '') AS t FROM tomcat_lines),
+lines AS (
+  SELECT t[1] || ' ' || t[2] AS date, t[11] AS url, t[8] AS cost, t[12] AS status
+  FROM split WHERE len(t) >= 11)
+SELECT date_trunc('hour', CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}')
+                          THEN try_strptime(date, '%Y-%m-%d %H:%M:%S.%g') END) AS hour,
+       CASE WHEN lower(split_part(url, '://', 1)) IN ('http', 'https', 'ftp', 'file') AND contains(url, '://')
+            THEN regexp_extract(url, '^.*?://([^/?#]*)', 1) END AS authority,
+       count(*) AS requests,
+       count(*) FILTER (regexp_full_match(status, '[45][0-9]{2}')) AS failures,
+       max(CASE WHEN regexp_full_match(cost, 'cost=[0-9]+ms') THEN try_cast(cost[6:-3] AS BIGINT) END) AS slowest_ms
+FROM lines GROUP BY ALL
+"""

@@ -31,10 +31,8 @@ def client_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_error_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of access lines and tagged records that carry an error code."""
-    lines = read_table(spark, base_dir, "tomcat_lines")
-    tagged = read_table(spark, base_dir, "app_logs")
-    return L.error_records(L.structure_access_lines(lines), L.structure_tagged_logs(tagged),
-                           lines, tagged)
+    return L.error_records(read_table(spark, base_dir, "tomcat_lines"),
+                           read_table(spark, base_dir, "app_logs"))
 
 
 def log_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

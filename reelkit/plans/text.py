@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import text as X
 from reelkit.session import run_folder
-from reelkit.sources.tables import materialize, read_table
+from reelkit.sources.tables import read_table, stored_once
 
 
 def tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def item_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class KeywordTables:
-    """The shared stages of the keyword jobs, each written once under ``root`` and read back.
+    """The shared stages of the keyword jobs, each written once under ``root`` and read back, also by a
+    later run on the same ``root``.
 
     Tokens, term frequencies and the vocabulary are reused by the tf-idf, TextRank and merge
     steps, so they are materialised rather than recomputed by every consumer.
@@ -47,7 +48,7 @@ class KeywordTables:
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = materialize(self.spark, build(), f"{self.root}/{name}")
+            self._cache[name] = stored_once(self.spark, build, f"{self.root}/{name}")
         return self._cache[name]
 
     def tokens(self) -> DataFrame:

@@ -72,6 +72,18 @@ def write_json_lines(records: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def write_changes(totals: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep running totals in the checkpoint; after each batch, write those that it changed to ``path``
+    under the batch's id, where a repeated batch replaces its own rows."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+    return (totals.writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
 def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Publish (key, value) records to a broker topic."""
     return (records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)

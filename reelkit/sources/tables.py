@@ -6,6 +6,8 @@ its fixed schema so that a drifting file fails loudly instead of silently changi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table at ``path``; it is built and written only if no earlier run finished writing it."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return spark.read.parquet(path)
+    return materialize(spark, build(), path)
+
+
 def store_vectors(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write rows with a sparse vector (size, indices, values) to ``path`` and read them back with
     the vector as ``features``, ready for Spark ML.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import logs as L
 from reelkit.session import run_folder
-from reelkit.sources.streams import table_stream, write_json_lines
+from reelkit.sources.streams import table_stream, write_changes, write_json_lines
 
 ACCESS_SCHEMA = ("msg_offset bigint, message string, date string, client_id string, "
                  "method string, url string, protocol string, authority string, path string, "
@@ -37,6 +37,26 @@ def run_tagged_log_stream(source: DataFrame, out: str, checkpoint: str,
     return write_json_lines(records, out, checkpoint, **trigger)
 
 
+def traffic_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current traffic per hour and host, read from the state of the stream with this checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.hour", "key.authority", F.col("value.count").alias("requests"),
+                        F.col("value.sum").alias("failures"), F.col("value.max").alias("slowest_ms"))
+
+
+def access_traffic_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replay the access-line topic through the traffic counter; returns the totals so far.
+
+    A late line counts in its own hour, however late.  Changed hours are written to ``root``/changes after
+    every batch; a further run on the same ``root`` goes on where the last one stopped.
+    """
+    root = root or run_folder(spark, "access_traffic_stream")
+    lines = table_stream(spark, base_dir, "tomcat_lines", f"{root}/topic")
+    write_changes(L.hourly_traffic(lines), f"{root}/changes", f"{root}/checkpoint",
+                  availableNow=True).awaitTermination()
+    return traffic_totals(spark, f"{root}/checkpoint")
+
+
 def tomcat_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the access-line topic through the streaming job; returns the published records."""
     root = run_folder(spark, "tomcat_log_stream")

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["user_action", "item_info", "user_info", "watch_stream", "tomcat_lines", "app_logs",
           "key_dump", "points_orders", "points_labels", "feature_samples", "health_checks",
-          "lexicon", "embeddings"]
+          "lexicon", "embeddings", "recall_lists"]
 
 
 def norm(v):
