@@ -117,9 +117,8 @@ def scan_secrets(docs: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     """(doc_id, spans), one row per row of ``docs``: an array of (start, kind, finish), in order.
 
     ``kind`` is a place in KINDS.  Strings that overlap a pattern's match aren't judged again,
-    nor are plain numbers.  A
-    null text counts as empty and has no spans; other columns are ignored, and rows with the same
-    ``doc_id`` are scanned each for itself.
+    nor are plain numbers.  A null text counts as empty and has no spans; other columns are ignored,
+    and rows with the same ``doc_id`` are scanned each for itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(*[pattern_spans(text, pattern, group, least, kind)
