@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,7 +211,6 @@ def test_regression_metrics(spark):
 
 
 def test_silhouette_closed_form_matches_pairs(spark):
-    import numpy as np
     rng = np.random.default_rng(3)
     pts = [(float(x), float(y), int(c)) for (x, y), c in
            zip(rng.normal(size=(40, 2)), rng.integers(0, 3, size=40))]
@@ -331,7 +331,6 @@ def test_jobs_read_times_as_utc(spark, small_dir):
 
 
 def test_far_queries_find_their_neighbours(spark):
-    import numpy as np
     from reelkit.operators.neighbors import nearest_neighbours
     rng = np.random.default_rng(11)
     rows = [(i, *map(float, p)) for i, p in enumerate(rng.normal(size=(400, 3)) * [9, 5, 1])]
@@ -363,3 +362,15 @@ def test_rerun_on_a_lasting_store_offers_nothing_new(spark, small_dir, tmp_path)
     first = content_recall_job(spark, small_dir, store).count()
     assert first and content_recall_job(spark, small_dir, store).count() == first
     assert recall.RecallStore(spark, store).lists().select("publication").distinct().count() == 1
+
+
+def test_all_close_vectors_are_found(spark):
+    """Also those near the radius, and in any number of blocks."""
+    from reelkit.operators.neighbors import similar_pairs
+    points = np.random.default_rng(3).normal(size=(200, 16))
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(2))
+    close = {(a, b) for a, b in np.argwhere(apart < 5.0).tolist() if a != b}
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    for block_rows in (200, 30):
+        found = similar_pairs(rows, "id", "v", 5.0, block_rows=block_rows).collect()
+        assert {(r.item_id, r.similar_id) for r in found} == close and len(found) == len(close)
