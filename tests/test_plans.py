@@ -1,6 +1,8 @@
 """Plan checks: no Cartesian products or row-at-a-time Python, filters reach the scan, and
 Python runs only in the per-item text steps."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,11 @@ def test_tables_grouped_by_item_join_without_a_shuffle(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_candidate_pairs_are_never_rows(spark):
+    """Items that share a common word are multiplied inside a task instead of being joined pair by pair."""
+    from reelkit.operators.embeddings import sparse_similar_pairs
+    entries = spark.createDataFrame([(i, 0, 1.0) for i in range(4)], "item_id long, idx int, value double")
+    found = sparse_similar_pairs(entries, 1.0)
+    assert "Join" not in physical(found) and found.count() == 12
