@@ -70,3 +70,8 @@ def test_candidate_pairs_are_never_rows(spark):
     entries = spark.createDataFrame([(i, 0, 1.0) for i in range(4)], "item_id long, idx int, value double")
     found = sparse_similar_pairs(entries, 1.0)
     assert "Join" not in physical(found) and found.count() == 12
+
+
+def test_watches_of_one_item_go_to_several_tasks(spark, small_dir):
+    plan = physical(recommend.item_engagement_daily(spark, small_dir))
+    assert re.search(r"hashpartitioning\(item_id#\d+L, _part#\d+", plan)
