@@ -46,6 +46,7 @@ def test_candidates_without_any_feature_are_scored(spark, watched, tmp_path):
     candidates = spark.createDataFrame([("u", 3), ("nobody", 99), ("u", 1)], "sn string, item_id bigint")
     scores = ranking_jobs.click_scores(spark, actions, candidates, items, users, f"{tmp_path}/run")
     assert scores.filter("score BETWEEN 0 AND 1").count() == 3
+    assert not (tmp_path / "run" / "pairs").exists()  # vectors of candidates are stored once
     none = ranking_jobs.click_scores(spark, actions.limit(0), candidates, items, users, f"{tmp_path}/none")
     assert {r.score for r in none.collect()} == {0.5}
 
