@@ -105,6 +105,15 @@ def test_cooccurrence_window(spark):
     assert ("a", "e") in edges and ("e", "a") in edges and ("a", "f") not in edges
 
 
+def test_textrank_turns_one_item_at_a_time_into_python(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(text, "SLICE_ITEMS", 2)
+    items = [list("abcdefg"), ["solo"], list("abab")]
+    parts = list(text._textrank_udf.func(iter([pa.array(items)])))
+    assert [len(p) for p in parts] == [2, 1]
+    assert [s for p in parts for s in p.to_pylist()] == [text.textrank_scores(i)[1].tolist() for i in items]
+
+
 def test_textrank_values():
     vocab, score = text.textrank_scores(list("abcdefg"))
     s = dict(zip(vocab, score))
