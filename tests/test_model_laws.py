@@ -277,6 +277,11 @@ def test_sparse_similar_pairs_are_exact(spark):
     assert pairs == exact
     split = sparse_similar_pairs(df, 1.0, block_items=7).collect()
     assert {(r.item_id, r.similar_id) for r in split} == exact and len(split) == len(exact)
+    best = {}
+    for r in sorted(split, key=lambda r: (r.item_id, r.distance, r.similar_id)):
+        best.setdefault(r.item_id, []).append(r.similar_id)
+    few = sparse_similar_pairs(df, 1.0, block_items=7, nearest=2).collect()
+    assert sorted((r.item_id, r.similar_id) for r in few) == sorted((i, j) for i in best for j in best[i][:2])
 
 
 def test_word_and_document_vectors(spark, small_dir, tmp_path):

@@ -75,3 +75,13 @@ def test_candidate_pairs_are_never_rows(spark):
 def test_watches_of_one_item_go_to_several_tasks(spark, small_dir):
     plan = physical(recommend.item_engagement_daily(spark, small_dir))
     assert re.search(r"hashpartitioning\(item_id#\d+L, _part#\d+", plan)
+
+
+def test_offers_are_shuffled_as_lists(spark):
+    """The similar items of a pair are joined as one list, so no shuffle carries a row for each of them."""
+    from reelkit.operators.recall import content_candidates
+    pairs = spark.createDataFrame([("u", 1), ("u", 2), ("v", 2)], "sn string, item_id long")
+    similar = spark.createDataFrame([(1, 5), (1, 6), (2, 6)], "item_id long, similar_id long")
+    found = content_candidates(pairs, similar)
+    assert sorted(map(tuple, found.collect())) == [("u", 5), ("u", 6), ("v", 6)]
+    assert not re.search(r"hashpartitioning\(sn#\d+, (item|similar)_id", physical(found))

@@ -165,6 +165,18 @@ def test_publish_removes_offered(spark, tmp_path):
     assert offer([1]) == []
 
 
+def test_publishing_keeps_no_second_copy_of_offers(spark, tmp_path):
+    from pathlib import Path
+
+    from reelkit.session import work_root
+    copies = lambda: len(list(Path(work_root(spark), "lineage").glob("*/rdd-*")))
+    before, store = copies(), recall.RecallStore(spark, str(tmp_path / "store"))
+    df = spark.createDataFrame([("u", 2), ("u", 1), ("u", 2), ("v", 1)], "sn string, item_id long")
+    store.publish(df, "content")
+    assert copies() == before
+    assert sorted((r.sn, r.item_id) for r in store.history().collect()) == [("u", 1), ("u", 2), ("v", 1)]
+
+
 def test_publish_replay_is_idempotent(spark, tmp_path):
     store = recall.RecallStore(spark, str(tmp_path / "store"))
     df = spark.createDataFrame([("u", 1), ("u", 2)], "sn string, item_id long")
