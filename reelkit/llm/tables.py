@@ -22,7 +22,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame, job: str) -> DataFrame:
-    """``docs`` stored as (row, doc): a number of its own for each row, and all its columns."""
+    """``docs`` as (row, doc): a key of its own for each row, and all its columns.
+
+    A ``doc_id`` that every row has for itself is that key, so no second copy of the texts is written.
+    Otherwise the rows are numbered, and stored to keep their numbers.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("doc_id IS NULL OR n > 1")
+    if repeated.isEmpty():
+        return docs.select(F.col("doc_id").alias("row"), F.struct("*").alias("doc"))
     return stored(docs.select(F.monotonically_increasing_id().alias("row"),
                               F.struct("*").alias("doc")), job)
 

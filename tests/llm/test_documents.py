@@ -252,3 +252,18 @@ def test_empty_tables(spark):
     some = table(spark, [(1, "a text without labels", "s")])
     assert quality.score_quality(some, labels).first().predicted == 1
     assert not toxicity.score_toxicity(some, labels).first().toxic
+
+
+def test_documents_with_ids_of_their_own_are_not_copied(spark):
+    from pathlib import Path
+
+    from reelkit.session import work_root
+    copies = lambda: len(list(Path(work_root(spark), "reelkit").glob("*_rows/*")))
+    texts = ["one two three", "one  two three", "four five six", None]
+    for ids, copied in (([3, 1, 2, 4], 0), ([1, 1, 2, 4], 1), ([None, 1, 2, 4], 1)):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        before = copies()
+        for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_duplicates):
+            kept = drop(docs).collect()
+            assert sorted(r.doc_id for r in kept) == [1, 2, 4]
+        assert copies() - before == 2 * copied
